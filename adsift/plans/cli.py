@@ -23,8 +23,11 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--input", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder the job writes to")
+    parser.add_argument("--store", default=None,
+                        help="existing keyed store to merge into (store jobs only)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark: SparkSession = build_session(f"adsift-{args.job}", args.master)
-    result = jobs[args.job](spark, args.input, args.output)
+    extra = {"store": args.store} if args.store else {}
+    result = jobs[args.job](spark, args.input, args.output, **extra)
     print(f"{args.job}: {result.count()} rows written to {args.output}")

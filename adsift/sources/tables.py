@@ -41,8 +41,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """A table of raw lines, stored as Parquet or as text files."""
-    if path.endswith(".parquet") or os.path.isdir(path) and any(
-            n.endswith(".parquet") for n in os.listdir(path)):
+    if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     return read_text_lines(spark, path)
 
@@ -53,3 +52,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
