@@ -4,8 +4,10 @@ A geohash of precision 9 has 45 bits, alternating longitude and latitude and
 starting with longitude (23 longitude bits, 22 latitude bits).  Each bit
 halves the interval and is 1 when the value lies at or above the midpoint,
 which is the same as taking `floor` of the position scaled to 2^bits.  The
-bits are interleaved with the usual Morton "spread" masks, printed in base 32
-with `conv` and mapped onto the geohash alphabet with `translate`.
+bits are interleaved (a Morton code), printed in base 32 with `conv` and
+mapped onto the geohash alphabet with `translate`.  Pass columns that are
+already computed (not expressions with costly parsing inside), since each
+coordinate is referenced once per bit.
 """
 
 from __future__ import annotations
@@ -18,21 +20,15 @@ from pyspark.sql import functions as F
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 CONV_BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
-# Masks that spread the bits of a 32-bit value to every other bit of 64.
-_SPREAD_STEPS = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
 
-
-def _spread(bits: Column) -> Column:
+def _spread(bits: Column, nbits: int, offset: int) -> Column:
+    """Bit i of `bits` moved to bit 2i + offset; `bits` is referenced once per
+    bit, so the expression grows linearly with the precision."""
     x = bits.cast("bigint")
-    for shift, mask in _SPREAD_STEPS:
-        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
-    return x
+    out = F.lit(0).cast("bigint")
+    for i in range(nbits):
+        out = out.bitwiseOR(F.shiftleft(F.shiftright(x, i).bitwiseAND(F.lit(1)), 2 * i + offset))
+    return out
 
 
 def _scaled(value: Column, low: float, span: float, nbits: int) -> Column:
@@ -48,9 +44,7 @@ def geohash(lat: Column, lon: Column, precision: int = 9) -> Column:
     lat_bits = nbits // 2
     lon_cell = _scaled(lon, -180.0, 360.0, lon_bits)
     lat_cell = _scaled(lat, -90.0, 180.0, lat_bits)
-    if lon_bits == lat_bits:
-        code = F.shiftleft(_spread(lon_cell), 1).bitwiseOR(_spread(lat_cell))
-    else:
-        code = _spread(lon_cell).bitwiseOR(F.shiftleft(_spread(lat_cell), 1))
+    lon_first = 1 if lon_bits == lat_bits else 0
+    code = _spread(lon_cell, lon_bits, lon_first).bitwiseOR(_spread(lat_cell, lat_bits, 1 - lon_first))
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
     return F.translate(F.lower(digits), CONV_BASE32_DIGITS, GEOHASH_ALPHABET)

@@ -46,12 +46,21 @@ def valid_coordinates() -> Column:
     return F.coalesce((lon > -180) & (lon < 180) & (lat > -90) & (lat < 90), F.lit(False))
 
 
-def with_valid_coordinates(events: DataFrame) -> DataFrame:
-    """Events with valid coordinates, with parsed `lon` and `lat` added."""
+def with_valid_coordinates(events: DataFrame, keep: list[str]) -> DataFrame:
+    """Events with valid coordinates: the `keep` columns plus the parsed
+    `lon` and `lat_value`.
+
+    The parsed values pass through an `inline` generator, so the range filter
+    and the geohash read them as columns instead of re-running the parse.
+    Only `keep` passes the generator, so the scan still reads just the
+    columns that are used.
+    """
     lon, lat = coordinates()
-    return events.withColumn("lon", lon).withColumn("lat_value", lat).where(
-        (F.col("lon") > -180) & (F.col("lon") < 180)
-        & (F.col("lat_value") > -90) & (F.col("lat_value") < 90))
+    cols = [c for c in keep if c not in ("lon", "lat_value")]
+    parsed = events.select(F.inline(F.array(F.struct(
+        *[F.col(c) for c in cols], lon.alias("lon"), lat.alias("lat_value")))))
+    return parsed.where((F.col("lon") > -180) & (F.col("lon") < 180)
+                        & (F.col("lat_value") > -90) & (F.col("lat_value") < 90))
 
 
 def with_cells(valid_events: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:

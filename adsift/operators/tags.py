@@ -25,6 +25,10 @@ from adsift.operators import lookup
 
 KEYWORD = "keyword"
 
+# Columns of a qualifying event that the tag families read.
+TAG_INPUT_COLUMNS = ["user_id", "adspacetype", "adplatformproviderid", "appid", "appname",
+                     "client", "networkmannerid", "ispid", "provincename", "cityname", "keywords"]
+
 
 def _str(col: str) -> Column:
     return F.col(col).cast("string")

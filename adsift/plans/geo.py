@@ -23,17 +23,17 @@ from adsift.session import work_dir
 from adsift.sources import sinks, tables
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.with_cells(geo.with_valid_coordinates(tables.events(spark, data_dir)))
+def _cells(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    return geo.with_cells(geo.with_valid_coordinates(tables.events(spark, data_dir), keep or []))
 
 
 def valid_coordinate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = geo.with_valid_coordinates(tables.events(spark, data_dir))
+    valid = geo.with_valid_coordinates(tables.events(spark, data_dir), ["sessionid"])
     return valid.select("sessionid", "lon", valid["lat_value"].alias("lat"))
 
 
 def event_geo_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cells(spark, data_dir).select("sessionid", "cell")
+    return _cells(spark, data_dir, ["sessionid"]).select("sessionid", "cell")
 
 
 def business_areas_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def refresh_area_cache(spark: SparkSession, data_dir: str, output: str | None =
 
 def _qualifying_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = to.qualifying(tables.events(spark, data_dir))
-    return geo.with_cells(geo.with_valid_coordinates(ev))
+    return geo.with_cells(geo.with_valid_coordinates(ev, to.TAG_INPUT_COLUMNS))
 
 
 def business_area_tags(spark: SparkSession, data_dir: str,

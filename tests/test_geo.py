@@ -62,7 +62,7 @@ def test_coordinate_rules(spark):
     rows = [("0", "0"), ("180", "0"), ("0", "-90"), ("", "1"), (" 12.5\t", "+3"), ("NaN", "1"),
             ("1e1", "2E-1"), ("Infinity", "0"), (None, "1"), ("200.5", "1"), ("1.5d", "1")]
     df = spark.createDataFrame(rows, "longtitute string, lat string")
-    kept = [(r.lon, r.lat_value) for r in geo.with_valid_coordinates(df).collect()]
+    kept = [(r.lon, r.lat_value) for r in geo.with_valid_coordinates(df, []).collect()]
     assert kept == [(0.0, 0.0), (12.5, 3.0), (10.0, 0.2)]
 
 
