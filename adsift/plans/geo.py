@@ -24,7 +24,8 @@ from adsift.sources import sinks, tables
 
 
 def _cells(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return geo.with_cells(geo.with_valid_coordinates(tables.events(spark, data_dir), keep or []))
+    events = tables.spread(tables.events(spark, data_dir))
+    return geo.with_cells(geo.with_valid_coordinates(events, keep or []))
 
 
 def valid_coordinate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def refresh_area_cache(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _qualifying_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = to.qualifying(tables.events(spark, data_dir))
+    ev = to.qualifying(tables.spread(tables.events(spark, data_dir)))
     return geo.with_cells(geo.with_valid_coordinates(ev, to.TAG_INPUT_COLUMNS))
 
 

@@ -15,7 +15,7 @@ from adsift.sources import tables
 
 def link_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device id with the smallest id of its identity group."""
-    return identity.link_device_ids(tables.events(spark, data_dir))
+    return identity.link_device_ids(tables.spread(tables.events(spark, data_dir)))
 
 
 def linked_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
 
     def write(query):
         def job(spark, i, o, store=None):
-            query(spark, i).write.mode("overwrite").parquet(o)
+            query(spark, i).write.mode("errorifexists").parquet(o)
             return spark.read.parquet(o)
         return job
     run_jobs({"link_device_ids": write(link_device_ids),

@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None) -> None:
 
     def write(query):
         def job(spark, i, o):
-            query(spark, i).write.mode("overwrite").parquet(o)
+            query(spark, i).write.mode("errorifexists").parquet(o)
             return spark.read.parquet(o)
         return job
     run_jobs({"app_dictionary": write(app_dictionary), "stopword_set": write(stopword_set),

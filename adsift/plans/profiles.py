@@ -26,7 +26,7 @@ PROFILE_SCHEMA = T.StructType([T.StructField("user_id", T.StringType(), True),
 
 def family_counts(spark: SparkSession, data_dir: str, families: list[str]) -> DataFrame:
     """(user_id, tag, weight) over qualifying events for the given families."""
-    ev = to.qualifying(tables.events(spark, data_dir))
+    ev = to.qualifying(tables.spread(tables.events(spark, data_dir)))
     dictionary = app_dictionary(spark, data_dir) if "app" in families else None
     stop = stopword_set(spark, data_dir) if to.KEYWORD in families else None
     return to.count_tags(to.tag_rows(ev, families, dictionary, stop))
@@ -176,7 +176,7 @@ def main(argv: list[str] | None = None) -> None:
 
     def write(query):
         def job(spark, i, o, store=None):
-            query(spark, i).write.mode("overwrite").parquet(o)
+            query(spark, i).write.mode("errorifexists").parquet(o)
             return spark.read.parquet(o)
         return job
     run_jobs({"user_profiles": lambda s, i, o, store=None: user_profiles(s, i, o),

@@ -197,8 +197,7 @@ PREVIEW_REGION_KPIS_SQL = (
 
 def _writing(report):
     def job(spark: SparkSession, input_dir: str, output: str) -> DataFrame:
-        df = report(spark, input_dir)
-        sinks.replace_output(df, output)
+        report(spark, input_dir).write.mode("errorifexists").parquet(output)
         return spark.read.parquet(output)
     return job
 

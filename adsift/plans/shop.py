@@ -16,7 +16,7 @@ SHOP_EVENT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True),
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_lines_table(spark, tables.table_path(data_dir, "shop_log_lines"))
+    return tables.spread(tables.read_lines_table(spark, tables.table_path(data_dir, "shop_log_lines")))
 
 
 def clean_shop_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -60,3 +60,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df`, redistributed over all cores only when its scan arrives in fewer
+    partitions than the cluster's default parallelism (a small input stored
+    as one file).  Large inputs already arrive in many splits and pass
+    through unchanged, so no shuffle is added at scale."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
