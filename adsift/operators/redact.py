@@ -24,9 +24,16 @@ PERSONAL_FIELDS = ["email", "phoneNbr", "birthday", "isRegistered", "isLogin", "
 OK, NO_USER, BAD_JSON, BAD_USER, NO_PAYLOAD = "ok", "no_user", "bad_json", "bad_user", "no_payload"
 
 
-def payload(value: Column) -> Column:
-    """The text after the third space, or NULL when there are fewer spaces."""
-    parts = F.split(value, " ", 4)
+def payload(value: Column, whole_tail: bool = True) -> Column:
+    """The text after the third space, or NULL when there are fewer spaces.
+
+    With `whole_tail=False` only the fourth space-separated token is taken,
+    which cuts JSON that contains spaces short.
+    """
+    if whole_tail:
+        parts = F.split(value, " ", 4)
+        return F.when(F.size(parts) >= 4, F.get(parts, 3))
+    parts = F.split(value, " ", -1)
     return F.when(F.size(parts) >= 4, F.get(parts, 3))
 
 
@@ -45,9 +52,9 @@ def redacted_json(obj: Column, user_key: str = "u", fields: list[str] = PERSONAL
 
 
 def redact_lines(lines: DataFrame, user_key: str = "u",
-                 fields: list[str] = PERSONAL_FIELDS) -> DataFrame:
+                 fields: list[str] = PERSONAL_FIELDS, whole_tail: bool = True) -> DataFrame:
     """`(value, status)` per non-empty line; see the module docstring."""
-    text = payload(F.col("value"))
+    text = payload(F.col("value"), whole_tail)
     parsed = lines.where(F.col("value") != "").select(
         text.alias("payload"), strict_json(text).alias("v"))
     obj = _as_map(F.col("v"))

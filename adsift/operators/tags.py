@@ -95,11 +95,14 @@ def qualifying(events: DataFrame) -> DataFrame:
 
 
 def tag_rows(events: DataFrame, families: list[str], dictionary: DataFrame | None = None,
-             stopwords: DataFrame | None = None) -> DataFrame:
+             stopwords: DataFrame | None = None,
+             custom: dict[str, list[Column]] | None = None) -> DataFrame:
     """One `(user_id, tag)` row per tag produced by a qualifying event.
 
     `events` must already be qualifying (see `qualifying`).  The app family
     needs `dictionary`; the keyword family uses `stopwords` when given.
+    `custom` adds caller-defined families: name to a list of string
+    Columns, each giving one tag per event (NULL gives none).
     """
     if "app" in families:
         if dictionary is None:
@@ -107,12 +110,14 @@ def tag_rows(events: DataFrame, families: list[str], dictionary: DataFrame | Non
         events = lookup.with_app_display(events, dictionary)
     pairs = [F.struct(F.lit(name).alias("family"), tag.alias("tag"))
              for name in families if name != KEYWORD for tag in FIXED_FAMILIES[name]()]
+    pairs += [F.struct(F.lit(name).alias("family"), tag.cast("string").alias("tag"))
+              for name, cols in (custom or {}).items() for tag in cols]
     fixed = F.array(*pairs) if pairs else F.array().cast("array<struct<family:string,tag:string>>")
     if KEYWORD in families:
         words = F.transform(keyword_pieces(), lambda w: F.struct(
             F.lit(KEYWORD).alias("family"), F.concat(F.lit("K"), w).alias("tag")))
         fixed = F.concat(fixed, words)
-    rows = events.select("user_id", F.inline(fixed))
+    rows = events.select("user_id", F.inline(fixed)).where(F.col("tag").isNotNull())
     if KEYWORD in families and stopwords is not None:
         stop = stopwords.select(F.lit(KEYWORD).alias("family"),
                                 F.concat(F.lit("K"), F.col("word")).alias("tag"))

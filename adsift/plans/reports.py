@@ -60,11 +60,10 @@ def kpi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_region_counts(spark: SparkSession, data_dir: str, view: str = "ad_log") -> DataFrame:
     """Events per day, province and city, computed in SQL over a named view."""
-    tables.events(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(
+    return tables.sql_over(
+        tables.events(spark, data_dir), view,
         f"SELECT substring(requestdate, 1, 10) AS day, provincename, cityname, "
-        f"count(*) AS count FROM {view} GROUP BY 1, 2, 3"
-    )
+        f"count(*) AS count FROM {view} GROUP BY 1, 2, 3")
 
 
 def preview_region_kpis(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

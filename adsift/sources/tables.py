@@ -71,3 +71,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
+
+
+def sql_over(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Exposes `df` as temporary view `view` and runs `sql` over it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)

@@ -70,3 +70,11 @@ def test_flatten_profiles_gives_counts(spark, sf):
     flat = po.flatten_profiles(po.nest_profiles(counts))
     assert counts.exceptAll(flat).count() == 0 and flat.exceptAll(counts).count() == 0
     assert counts.agg(F.sum("weight")).first()[0] == flat.agg(F.sum("weight")).first()[0]
+
+
+def test_custom_family(spark):
+    ev = to.qualifying(_events(spark, [dict(imei="u1", appid="a", devicetype=2),
+                                       dict(imei="u1", appid="a", devicetype=2)]))
+    custom = {"device": [F.concat(F.lit("DT"), F.col("devicetype").cast("string"))]}
+    got = {r.tag: r.weight for r in to.count_tags(to.tag_rows(ev, [], custom=custom)).collect()}
+    assert got == {"DT2": 2}
