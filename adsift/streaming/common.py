@@ -75,6 +75,13 @@ class ChangeLog:
             *schema.fieldNames())
 
 
+def compact(spark: SparkSession, sink: ChangeLog, schema: T.StructType, output: str) -> DataFrame:
+    """Writes the sink's current table to `output` (a new folder), for readers
+    that want one plain table instead of resolving the change log."""
+    sink.read(spark, schema).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def run_available(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
                   output_mode: str = "update") -> StreamingQuery:
     """Processes everything available now in micro-batches, then stops.

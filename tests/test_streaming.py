@@ -97,3 +97,11 @@ def test_shop_stream_exactly_once(spark, sf, scratch):
                                                                           sort_keys=True), r.status)
                                for r in rows)
     assert key(out.collect()) == key(want.collect())
+
+
+def test_change_log_compacts_to_current_rows(spark, sf, scratch):
+    from adsift.streaming.common import ChangeLog, compact
+    out = jobs.run_region_kpis(spark, sf + "/ad_events.parquet", scratch + "/sink", scratch + "/ck")
+    flat = compact(spark, ChangeLog(scratch + "/sink", ["day", "provincename", "cityname"]),
+                   jobs.REGION_SCHEMA, scratch + "/flat")
+    _same(flat, out)
