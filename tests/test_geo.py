@@ -91,3 +91,25 @@ def test_refresh_is_idempotent_and_warm_equals_cold(spark, sf, scratch):
                                       gp.stopword_set(spark, sf)))
     warm = to.add_counts(fixed, geo.area_tag_counts(warm_cells, first))
     assert cold.exceptAll(warm).count() == 0 and warm.exceptAll(cold).count() == 0
+
+
+def test_resolver_fills_missing_cells(spark, sf, scratch):
+    from adsift.sources import tables
+
+    def _stub_resolver(cells):
+        """A stand-in geocoding client: made-up replies, one area per cell."""
+        import pandas as pd
+        bodies = ['{"status":"1","regeocode":{"addressComponent":{"businessAreas":'
+                  f'[{{"name":"Area {c[:3]}"}}]}}}}}}' for c in cells["cell"]]
+        return pd.DataFrame({"geohash": cells["cell"],
+                             "location": cells["lon"].astype(str) + "," + cells["lat"].astype(str),
+                             "fetched_at": pd.Timestamp("2024-03-01"), "body": bodies})
+
+    cache = tables.table(spark, sf, "area_cache")
+    missing = geo.missing_cells(gp._cells(spark, sf), cache)
+    replies = geo.resolve_with(missing, _stub_resolver, max_partitions=2)
+    replies.write.parquet(scratch + "/replies")
+    stored = spark.read.parquet(scratch + "/replies")
+    fresh = geo.refresh_cache(cache, missing, stored)
+    assert fresh.count() == cache.count() + missing.count()
+    assert geo.missing_cells(gp._cells(spark, sf), fresh).count() == 0
