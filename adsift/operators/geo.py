@@ -141,6 +141,11 @@ def area_tag_counts(qualifying_cells: DataFrame, cache: DataFrame) -> DataFrame:
     """(user_id, tag, weight): one unprefixed tag per cached area name of the
     event's exact cell.  Events are first counted per (user, cell)."""
     per_cell = qualifying_cells.groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("n"))
+    return area_tags_from_cell_counts(per_cell, cache)
+
+
+def area_tags_from_cell_counts(per_cell: DataFrame, cache: DataFrame) -> DataFrame:
+    """Area tags from event counts per (user_id, cell, n)."""
     joined = per_cell.join(_cache_side(cache), "cell")
     tags = joined.select("user_id", "n", F.explode("areas").alias("tag"))
     return tags.groupBy("user_id", "tag").agg(F.sum("n").cast("bigint").alias("weight"))

@@ -96,13 +96,15 @@ def qualifying(events: DataFrame) -> DataFrame:
 
 def tag_rows(events: DataFrame, families: list[str], dictionary: DataFrame | None = None,
              stopwords: DataFrame | None = None,
-             custom: dict[str, list[Column]] | None = None) -> DataFrame:
+             custom: dict[str, list[Column]] | None = None,
+             keep_family: bool = False) -> DataFrame:
     """One `(user_id, tag)` row per tag produced by a qualifying event.
 
     `events` must already be qualifying (see `qualifying`).  The app family
     needs `dictionary`; the keyword family uses `stopwords` when given.
     `custom` adds caller-defined families: name to a list of string
-    Columns, each giving one tag per event (NULL gives none).
+    Columns, each giving one tag per event (NULL gives none).  With
+    `keep_family` the rows also carry their `family`.
     """
     if "app" in families:
         if dictionary is None:
@@ -122,12 +124,14 @@ def tag_rows(events: DataFrame, families: list[str], dictionary: DataFrame | Non
         stop = stopwords.select(F.lit(KEYWORD).alias("family"),
                                 F.concat(F.lit("K"), F.col("word")).alias("tag"))
         rows = rows.join(lookup.broadcast_if_small(stop), ["family", "tag"], "left_anti")
-    return rows.select("user_id", "tag")
+    return rows.select("user_id", "family", "tag") if keep_family else rows.select("user_id", "tag")
 
 
 def count_tags(rows: DataFrame) -> DataFrame:
-    """Weight of each (user, tag): the number of times it was produced."""
-    return rows.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("weight"))
+    """Weight of each (user, tag): the number of times it was produced.
+    Rows that carry a `family` are counted per (user, family, tag)."""
+    keys = ["user_id", "family", "tag"] if "family" in rows.columns else ["user_id", "tag"]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("weight"))
 
 
 def add_counts(*counts: DataFrame) -> DataFrame:

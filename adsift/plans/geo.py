@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adsift.functions.geohash import GEOHASH_ALPHABET
 from adsift.functions.numbers import DECIMAL_PATTERN
@@ -23,6 +24,9 @@ from adsift.session import work_dir
 from adsift.sources import sinks, tables
 
 
+CELL_FAMILY = "_cell"
+
+
 def _cells(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     events = tables.spread(tables.events(spark, data_dir))
     return geo.with_cells(geo.with_valid_coordinates(events, keep or []))
@@ -79,9 +83,16 @@ def full_tag_counts(spark: SparkSession, data_dir: str,
     coordinates; the cache is refreshed and stored first."""
     cache = refresh_area_cache(spark, data_dir, cache_output)
     cells = _qualifying_cells(spark, data_dir)
-    fixed = to.count_tags(to.tag_rows(cells, to.FULL, app_dictionary(spark, data_dir),
-                                      stopword_set(spark, data_dir)))
-    return to.add_counts(fixed, geo.area_tag_counts(cells, cache))
+    # The event's cell rides along as one more (hidden) family, so that one
+    # scan and one shuffle count both the tags and the (user, cell) pairs.
+    rows = to.tag_rows(cells, to.FULL, app_dictionary(spark, data_dir),
+                       stopword_set(spark, data_dir), custom={CELL_FAMILY: [F.col("cell")]},
+                       keep_family=True)
+    counts = to.count_tags(rows)
+    fixed = counts.where(F.col("family") != CELL_FAMILY).select("user_id", "tag", "weight")
+    per_cell = counts.where(F.col("family") == CELL_FAMILY).select(
+        "user_id", F.col("tag").alias("cell"), F.col("weight").alias("n"))
+    return to.add_counts(fixed, geo.area_tags_from_cell_counts(per_cell, cache))
 
 
 def user_profiles_geo(spark: SparkSession, data_dir: str, output: str | None = None,
