@@ -144,6 +144,27 @@ def area_tag_counts(qualifying_cells: DataFrame, cache: DataFrame) -> DataFrame:
     return area_tags_from_cell_counts(per_cell, cache)
 
 
+def resolve_cell_tags(counts: DataFrame, cache: DataFrame, cell_family: str) -> DataFrame:
+    """(user_id, tag, weight) from (user_id, family, tag, weight) counts in
+    which rows of `cell_family` carry an event cell as their tag: each such
+    row becomes one tag per cached area name of the cell, other rows stay.
+
+    With a cache of proven small size this is one pass: a broadcast left
+    join and one explode.  A larger cache meets only the per-cell rows, in a
+    shuffle join.
+    """
+    is_cell = F.col("family") == cell_family
+    if lookup.is_small(cache):
+        side = F.broadcast(cache.select(F.col("geohash").alias("_cell"), "areas"))
+        joined = counts.join(side, is_cell & (F.col("tag") == F.col("_cell")), "left")
+        tags = F.when(is_cell, F.col("areas")).otherwise(F.array(F.col("tag")))
+        return joined.select("user_id", F.explode(tags).alias("tag"), "weight")
+    fixed = counts.where(~is_cell).select("user_id", "tag", "weight")
+    per_cell = counts.where(is_cell).select("user_id", F.col("tag").alias("cell"),
+                                            F.col("weight").alias("n"))
+    return fixed.unionByName(area_tags_from_cell_counts(per_cell, cache))
+
+
 def area_tags_from_cell_counts(per_cell: DataFrame, cache: DataFrame) -> DataFrame:
     """Area tags from event counts per (user_id, cell, n)."""
     joined = per_cell.join(_cache_side(cache), "cell")

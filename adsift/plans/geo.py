@@ -88,11 +88,8 @@ def full_tag_counts(spark: SparkSession, data_dir: str,
     rows = to.tag_rows(cells, to.FULL, app_dictionary(spark, data_dir),
                        stopword_set(spark, data_dir), custom={CELL_FAMILY: [F.col("cell")]},
                        keep_family=True)
-    counts = to.count_tags(rows)
-    fixed = counts.where(F.col("family") != CELL_FAMILY).select("user_id", "tag", "weight")
-    per_cell = counts.where(F.col("family") == CELL_FAMILY).select(
-        "user_id", F.col("tag").alias("cell"), F.col("weight").alias("n"))
-    return to.add_counts(fixed, geo.area_tags_from_cell_counts(per_cell, cache))
+    resolved = geo.resolve_cell_tags(to.count_tags(rows), cache, CELL_FAMILY)
+    return to.add_counts(resolved)
 
 
 def user_profiles_geo(spark: SparkSession, data_dir: str, output: str | None = None,
