@@ -58,6 +58,18 @@ def kpi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ko.kpi_report(tables.events(spark, data_dir), ["day", "adplatformproviderid"], 1)
 
 
+def kpi_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine KPIs per day and device type code (bids exclude order 1)."""
+    return ko.kpi_report(tables.events(spark, data_dir), ["day", "devicetype"], 1)
+
+
+def daily_user_reach(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct users per day over all events (HyperLogLog++)."""
+    ev = tables.events(spark, data_dir)
+    return ev.groupBy(F.substring("requestdate", 1, 10).alias("day")).agg(
+        F.approx_count_distinct(ids.user_id(), rsd).alias("users"))
+
+
 def daily_region_counts(spark: SparkSession, data_dir: str, view: str = "ad_log") -> DataFrame:
     """Events per day, province and city, computed in SQL over a named view."""
     return tables.sql_over(
@@ -158,6 +170,7 @@ KPI_BY_CARRIER_SQL = _kpi_sql(f"{_DAY}, ispname", 1)
 KPI_BY_NETWORK_SQL = _kpi_sql(f"{_DAY}, networkmannername", 1)
 KPI_BY_OS_SQL = _kpi_sql(f"{_DAY}, client", 1)
 KPI_BY_CHANNEL_SQL = _kpi_sql(f"{_DAY}, adplatformproviderid", 1)
+KPI_BY_DEVICE_TYPE_SQL = _kpi_sql(f"{_DAY}, devicetype", 1)
 
 EVENT_KPI_FLAGS_SQL = """
 SELECT sessionid, substr(requestdate, 1, 10) AS day,
@@ -210,6 +223,8 @@ JOBS = {
     "kpi_by_network": _writing(kpi_by_network),
     "kpi_by_os": _writing(kpi_by_os),
     "kpi_by_channel": _writing(kpi_by_channel),
+    "kpi_by_device_type": _writing(kpi_by_device_type),
+    "daily_user_reach": _writing(daily_user_reach),
     "approx_region_users": _writing(approx_region_users),
     "winprice_quantiles": _writing(winprice_quantiles),
     "publish_region_counts": lambda spark, i, o: publish_region_counts(spark, i, o),
