@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adsift.schema import KPI_COLUMNS
-
 MONEY_TYPE = "decimal(18,6)"
 MONEY_LIMIT = 1e12
 
@@ -95,8 +93,3 @@ def kpi_aggregates(excluded_order_id: int) -> list[Column]:
 def money_total(decimal_sum: Column) -> Column:
     """A decimal sum of prices in thousandths, as a double amount."""
     return F.coalesce(decimal_sum.cast("double") / 1000, F.lit(0.0))
-
-
-def kpi_rollup_aggregates() -> list[Column]:
-    """Aggregates that add up already-aggregated KPI rows (counts and money)."""
-    return [F.sum(c).alias(c) for c in KPI_COLUMNS]
