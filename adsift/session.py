@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
     # Identity linking checkpoints every round; let Spark delete checkpoint
     # files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (one row per report key, or per user and tag) lives in
+    # RocksDB on local disk rather than on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
