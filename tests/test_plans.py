@@ -75,3 +75,8 @@ def test_int_rule_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_int(F.col("s"))).collect()]
     assert got == [_java_int(t) for t in texts]
+
+
+def test_top_k_keeps_only_k_per_task(spark, sf):
+    for df in [profiles.user_top_tags(spark, sf), media.top_apps_by_spend(spark, sf)]:
+        assert "WindowGroupLimit" in _plan(df)
