@@ -1,8 +1,8 @@
 """Fixed schemas of the ad-exchange log and of the reports built from it.
 
-The cleaned ad log has 85 positional fields.  Their names and types are the
-contract between the cleaning job (which types raw text lines) and every
-report and profile job (which read the typed table back).
+The cleaned ad log has 85 positional fields.  The cleaning job types raw text
+lines by these names and types, and every report and profile job reads the
+typed table back with them.
 """
 
 from __future__ import annotations

@@ -71,7 +71,7 @@ def _java_int(text: str):
 @given(st.lists(st.one_of(
     st.integers(min_value=-2 ** 33, max_value=2 ** 33).map(str),
     st.text(alphabet="+-0123456789 .e١x", min_size=0, max_size=6)), min_size=1, max_size=30))
-def test_int_rule_matches_reference(spark, texts):
+def test_int_rule_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_int(F.col("s"))).collect()]
     assert got == [_java_int(t) for t in texts]
