@@ -56,3 +56,24 @@ def test_utf16_length(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r[0] for r in df.select(utf16_length(F.col("w"))).collect()]
     assert got == [len(w.encode("utf-16-be")) // 2 for w in words]
+
+
+def _decimal_rule(text):
+    """Surrounding spaces/tabs ignored; sign, digits, fraction, exponent only."""
+    import re
+    if text is None or not re.fullmatch(r"[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*",
+                                        text):
+        return None
+    return float(text.strip(" \t"))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.text(alphabet=" \t+-.0123456789eE", max_size=8),
+                          st.sampled_from(["NaN", "Infinity", "1.5d", "0x10", "١٢", None]),
+                          st.floats(allow_nan=False, allow_infinity=False).map(repr)),
+                min_size=1, max_size=30))
+def test_decimal_rule_matches_plain_python(spark, texts):
+    from adsift.functions.numbers import parse_decimal
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_decimal(F.col("s"))).collect()]
+    assert got == [_decimal_rule(t) for t in texts]
