@@ -77,3 +77,34 @@ def test_decimal_rule_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_decimal(F.col("s"))).collect()]
     assert got == [_decimal_rule(t) for t in texts]
+
+
+_JSON_VALUES = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10 ** 6, 10 ** 6), st.text(max_size=4)),
+    lambda inner: st.one_of(st.lists(inner, max_size=3),
+                            st.dictionaries(st.text(max_size=3), inner, max_size=3)),
+    max_leaves=6)
+_USER_KEYS = st.sampled_from(["email", "phoneNbr", "birthday", "isRegistered", "isLogin", "addr",
+                              "gender", "id", "account", "Email", "loc"])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.dictionaries(_USER_KEYS, _JSON_VALUES, max_size=6),
+                          st.dictionaries(st.sampled_from(["logType", "email", "event"]),
+                                          _JSON_VALUES, max_size=3)),
+                min_size=1, max_size=10))
+def test_redaction_laws(spark, events):
+    import json
+
+    from adsift.operators import redact
+    # Made-up shop log lines with personal fields, for the test.
+    lines = [f"2024-03-01 00:00:00 INFO {json.dumps({**top, 'u': user})}" for user, top in events]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    out = [(json.loads(r.value), r.status) for r in redact.redact_lines(df).collect()]
+    for (user, top), (value, status) in zip(events, out):
+        assert status == "ok"
+        assert not set(value["u"]) & set(redact.PERSONAL_FIELDS)
+        assert set(value["u"]) == set(user) - set(redact.PERSONAL_FIELDS)
+        assert {k: v for k, v in value.items() if k != "u"} == top
+    again = spark.createDataFrame([(f"d t L {json.dumps(v)}",) for v, _ in out], "value string")
+    assert [json.loads(r.value) for r in redact.redact_lines(again).collect()] == [v for v, _ in out]
