@@ -58,15 +58,28 @@ def load_stopwords(lines: DataFrame) -> DataFrame:
     return words.where(F.col("word") != "").distinct()
 
 
-def with_app_display(events: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _side(df: DataFrame, small: bool | None) -> DataFrame:
+    """`df` hinted for broadcast when `small` (None: check its size now)."""
+    if small is None:
+        small = is_small(df)
+    return F.broadcast(df) if small else df
+
+
+def with_app_display(events: DataFrame, dictionary: DataFrame,
+                     small: bool | None = None) -> DataFrame:
     """Events with an app id or name, with `app_display`: the logged name,
-    else the dictionary's name, else the app id."""
-    dim = broadcast_if_small(dictionary.select("appid", F.col("appname").alias("dict_appname")))
+    else the dictionary's name, else the app id.
+
+    `small` says whether the dictionary's size is already proven below the
+    broadcast bound; None checks it here.
+    """
+    dim = _side(dictionary.select("appid", F.col("appname").alias("dict_appname")), small)
     joined = events.where(ids.has_app()).join(dim, "appid", "left")
     return joined.withColumn("app_display", ids.app_display("dict_appname")).drop("dict_appname")
 
 
-def drop_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word") -> DataFrame:
+def drop_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word",
+                   small: bool | None = None) -> DataFrame:
     """Rows of `words` whose `col` is not a stop word (exact, case-sensitive)."""
-    stop = broadcast_if_small(stopwords.select(F.col("word").alias(col)))
+    stop = _side(stopwords.select(F.col("word").alias(col)), small)
     return words.join(stop, col, "left_anti")

@@ -18,7 +18,8 @@ from adsift.functions.numbers import DECIMAL_PATTERN
 from adsift.operators import geo
 from adsift.operators import profiles as po
 from adsift.operators import tags as to
-from adsift.plans.lookups import app_dictionary, stopword_set
+from adsift.plans.lookups import (app_dictionary, dictionary_is_small, stopword_set,
+                                  stopwords_are_small)
 from adsift.plans.profiles import PROFILE_SCHEMA, QUALIFYING_SQL, tag_rows_sql
 from adsift.session import work_dir
 from adsift.sources import sinks, tables
@@ -87,7 +88,8 @@ def full_tag_counts(spark: SparkSession, data_dir: str,
     # scan and one shuffle count both the tags and the (user, cell) pairs.
     rows = to.tag_rows(cells, to.FULL, app_dictionary(spark, data_dir),
                        stopword_set(spark, data_dir), custom={CELL_FAMILY: [F.col("cell")]},
-                       keep_family=True)
+                       keep_family=True, dictionary_small=dictionary_is_small(spark, data_dir),
+                       stopwords_small=stopwords_are_small(spark, data_dir))
     resolved = geo.resolve_cell_tags(to.count_tags(rows), cache, CELL_FAMILY)
     return to.add_counts(resolved)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adsift.functions import ids
 from adsift.operators import lookup, store
@@ -17,6 +18,19 @@ def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.load_app_dictionary(tables.table(spark, data_dir, "app_dict_lines"))
 
 
+def dictionary_is_small(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the dictionary fits the broadcast bound, proven on its file:
+    it has at most as many ids as the file has lines (a scan, no shuffle)."""
+    return lookup.is_small(tables.table(spark, data_dir, "app_dict_lines"))
+
+
+def stopwords_are_small(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the stop words fit the broadcast bound, proven on their file:
+    there are at most as many words as pieces of its lines."""
+    lines = tables.table(spark, data_dir, "stopword_lines")
+    return lookup.is_small(lines.select(F.explode(F.split(F.col("value"), " ", -1))))
+
+
 def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stop words of the stop-word file."""
     return lookup.load_stopwords(tables.table(spark, data_dir, "stopword_lines"))
@@ -30,7 +44,8 @@ def resolve_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_app_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every event with an app id or name."""
     ev = tables.events(spark, data_dir).select("sessionid", "appid", "appname")
-    return lookup.with_app_display(ev, app_dictionary(spark, data_dir)).select(
+    return lookup.with_app_display(ev, app_dictionary(spark, data_dir),
+                                   dictionary_is_small(spark, data_dir)).select(
         "sessionid", "appid", "appname", "app_display")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from adsift.operators import profiles as po
 from adsift.operators import tags as to
-from adsift.plans.lookups import APP_DICTIONARY_SQL, USER_ID_SQL, app_dictionary, stopword_set
+from adsift.plans.lookups import (APP_DICTIONARY_SQL, USER_ID_SQL, app_dictionary,
+                                  dictionary_is_small, stopword_set, stopwords_are_small)
 from adsift.schema import PROFILE_TAGS_TYPE
 from adsift.session import work_dir
 from adsift.sources import sinks, tables
@@ -29,7 +30,10 @@ def family_counts(spark: SparkSession, data_dir: str, families: list[str]) -> Da
     ev = to.qualifying(tables.spread(tables.events(spark, data_dir)))
     dictionary = app_dictionary(spark, data_dir) if "app" in families else None
     stop = stopword_set(spark, data_dir) if to.KEYWORD in families else None
-    return to.count_tags(to.tag_rows(ev, families, dictionary, stop))
+    return to.count_tags(to.tag_rows(
+        ev, families, dictionary, stop,
+        dictionary_small=dictionary_is_small(spark, data_dir) if dictionary is not None else None,
+        stopwords_small=stopwords_are_small(spark, data_dir) if stop is not None else None))
 
 
 def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
