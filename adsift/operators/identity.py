@@ -8,7 +8,7 @@ Components in MapReduce and Beyond", SoCC 2014): each round is a grouped
 minimum and a join, the number of rounds grows with the logarithm of the
 component size, and no node's neighbourhood is ever collected in one place.
 A device id that appears on a large share of all events is a key with many
-edges; the joins on it are split by adaptive execution's skew handling.
+edges; its joins are between plain shuffles, which adaptive execution splits.
 Each round's edges are checkpointed to the shared checkpoint folder, which
 cuts the lineage and lets a lost executor be recovered from stored files.
 """
@@ -30,56 +30,69 @@ def device_ids() -> F.Column:
 
 def star_edges(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): every id, and an edge from each id of an event to the
-    event's smallest id."""
+    event's smallest id, both from one scan of the events."""
+    ensure_checkpoint_dir(events.sparkSession)
     ids = events.select(device_ids().alias("ids")).where(F.size("ids") > 0)
-    pairs = ids.select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst"))
+    pairs = ids.select(F.explode("ids").alias("src"),
+                       F.array_min("ids").alias("dst")).distinct().checkpoint()
     nodes = pairs.select(F.col("src").alias("device_id")).distinct()
-    edges = pairs.where(F.col("src") != F.col("dst")).distinct()
+    edges = pairs.where(F.col("src") != F.col("dst"))
     return nodes, edges
 
 
+def _with_minimum(edges: DataFrame) -> DataFrame:
+    """Each edge with `m`, the smallest of its `src` and that node's neighbours.
+
+    The minima are checkpointed, so both sides of the join are plain shuffles
+    and adaptive execution can split a hub's edges over many tasks.
+    """
+    low = edges.groupBy("src").agg(F.min("dst").alias("m")).select(
+        "src", F.least("src", "m").alias("m")).checkpoint()
+    return edges.join(low, "src")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = sym.groupBy("src").agg(F.min("dst").alias("m"))
-    out = sym.where(F.col("dst") > F.col("src")).join(low, "src").select(
-        F.col("dst").alias("src"), F.least(F.col("src"), F.col("m")).alias("dst"))
-    return out.distinct()
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return _with_minimum(both).where(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("src", "dst").alias("src"),
-                            F.least("src", "dst").alias("dst")).distinct()
-    low = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    joined = oriented.join(low, "src")
-    leaves = joined.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"),
-                                                             F.col("m").alias("dst"))
-    centers = low.select("src", F.col("m").alias("dst"))
-    return leaves.unionByName(centers).distinct()
+    """`edges` must point from the larger to the smaller node."""
+    moved = _with_minimum(edges).select(F.explode(F.array(
+        F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")),
+        F.struct("src", F.col("m").alias("dst")))).alias("e")).select("e.*")
+    return moved.where(F.col("src") != F.col("dst")).distinct()
 
 
 def _converged(edges: DataFrame) -> bool:
     """Every edge points from a node to a root, and every node has one root."""
-    roots_pointing = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst",
-                                "left_semi")
-    if roots_pointing.limit(1).count() > 0:
+    roots = edges.select(F.col("dst").alias("src")).distinct()
+    if not edges.join(roots, "src", "left_semi").isEmpty():
         return False
-    return edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
+    return edges.groupBy("src").count().where(F.col("count") > 1).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """`device_id, group_id` for every node; group_id is the smallest id of
-    its component."""
+def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """`node, root` for every node of `edges` (`src`, `dst`) that is not itself
+    the smallest node of its connected component; `root` is that smallest node."""
     ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.select("src", "dst").checkpoint()
+    current = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct().checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
         if _converged(current):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    root = current.select(F.col("src").alias("device_id"), F.col("dst").alias("root"))
-    return nodes.join(root, "device_id", "left").select(
-        "device_id", F.coalesce(F.col("root"), F.col("device_id")).alias("group_id"))
+            return current.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """`device_id, group_id` for every node; group_id is the smallest id of
+    its component."""
+    roots = component_roots(edges, max_rounds).withColumnRenamed("node", "device_id")
+    return nodes.join(roots, "device_id", "left").select(
+        "device_id", F.coalesce("root", "device_id").alias("group_id"))
 
 
 def link_device_ids(events: DataFrame) -> DataFrame:

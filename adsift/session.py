@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  AQE coalesces small shuffle partitions
 # and splits skewed ones at run time; Arrow batches are kept small in bytes
@@ -41,13 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
     Jobs keep streaming checkpoints, lineage cuts and intermediate tables
-    there, never on a machine-local disk.
+    there, never on a machine-local disk.  Only a single-process session
+    (master `local[...]`) without the setting gets a new temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="adsift-checkpoints-"))
+        root = context.getCheckpointDir()
     return root
 
 
@@ -56,7 +61,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "adsift-work", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Writes `df` once to a new work table in the shared folder and reads it back.
+
+    This cuts the lineage like `checkpoint()`, but keeps columns compressed and
+    prunable, and a lost executor costs no recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Points Spark's RDD checkpoints at the shared folder if not yet set."""
+    root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(root)
