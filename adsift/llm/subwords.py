@@ -1,39 +1,42 @@
 """Whole texts to subword ids with the `tokenizers` library, many words at a time.
 
 Subword merges never cross the boundaries at which a vocabulary file splits
-text, so a run of non-space characters always gets the same ids.  Natural text
-repeats most of its words: each task encodes every distinct word once and looks
-up the rest.  The ids are those of encoding each whole text.
+text, so a word always gets the same ids.  Natural text repeats most of its
+words: Arrow splits a batch and finds its distinct words, each task encodes a word
+the first time it meets it, and numpy lays the ids out again in text order.  The
+ids are those of encoding each whole text.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Unicode white space, as the vocabulary files' split patterns see it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORDS = re.compile(f"[^{_SPACE}]+")
-# A single space belongs to the word after it; of a longer run, all but the last.
-_SPACED_WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+KNOWN_WORDS = 800_000
+# Texts in which white space is more than single spaces and line feeds between
+# words are encoded in one go; so are those that use the marks set below.
+_UNUSUAL = ("[\x01\t\v\f\r\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+            "|[ \n][ \n]")
 
-CACHED_WORDS = 400_000
 
-
-def _splitter(definition: dict) -> re.Pattern | None:
-    """How a vocabulary's texts may be cut without changing ids; None: not at all."""
+def _split_kind(definition: dict) -> str | None:
+    """`joined` if a vocabulary keeps a space with the word after it, `dropped` if it drops
+    white space and capitals, None if its texts can't be cut without changing ids."""
     before = definition.get("pre_tokenizer") or {}
     if before.get("type") == "ByteLevel" and before.get("use_regex") \
             and not before.get("add_prefix_space") and not definition.get("normalizer"):
-        return _SPACED_WORDS
+        return "joined"
     steps = before.get("pretokenizers") or []
-    if steps and steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" \
+    lower = {"type": "Lowercase"} in (definition.get("normalizer") or {}).get("normalizers", [])
+    if lower and steps and steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" \
             and steps[0].get("invert") and "^\\s" in steps[0]["pattern"].get("Regex", ""):
-        return _WORDS
+        return "dropped"
     return None
 
 
@@ -44,44 +47,78 @@ class SubwordEncoder:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         with open(path, encoding="utf-8") as f:
-            self._split = _splitter(json.load(f))
+            self._kind = _split_kind(json.load(f))
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._index: dict[str, int] = {}
-        self._starts = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit integers."""
+        return [array("I", e.ids).tobytes() for e in
                 self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        ids = self._encode(words)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        known = len(self._index)
-        self._index.update(zip(words, range(known, known + len(words))))
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
-        self._ids = np.concatenate(
-            [self._ids, np.fromiter((i for word in ids for i in word), np.uint32)])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """One array of ids per text."""
-        if self._split is None:
-            return [np.array(ids, np.uint32) for ids in self._encode(texts)]
-        words = [self._split.findall(text) for text in texts]
-        if len(self._index) > CACHED_WORDS:
-            self._forget()
-        self._learn(list({w for row in words for w in row if w not in self._index}))
-        out = []
-        for row in words:
-            k = np.fromiter(map(self._index.__getitem__, row), np.int64, len(row))
-            starts, lengths = self._starts[k], self._starts[k + 1] - self._starts[k]
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self._ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)])
+        """Encodes new words, many in one text: between two words stands a separator whose
+        id no word can have."""
+        separator = "\n" if self._kind == "joined" else " \x01 "
+        mark, = set(self._encode([separator]))
+        lines = [words[i:i + 200] for i in range(0, len(words), 200)]
+        ids = self._encode([separator.join(map(self._word_text, line)) for line in lines])
+        for line, encoded in zip(lines, ids):
+            places = np.flatnonzero(np.frombuffer(encoded, "<u4") == np.frombuffer(mark, "<u4")[0]) * 4
+            ends = [*places.tolist(), len(encoded)]
+            if len(mark) == 4 and len(ends) == len(line):
+                starts = [0, *(end + 4 for end in ends[:-1])]
+                self._known.update(zip(line, map(encoded.__getitem__, map(slice, starts, ends))))
+            else:  # a word that is itself white space
+                self._known.update(zip(line, self._encode([self._word_text(w) for w in line])))
+
+    def _word_text(self, word: str) -> str:
+        """The text that a piece between two spaces stands for.  A carriage return marks a
+        word without a space before it."""
+        if self._kind == "dropped" or word[:1] in ("\r", "\n"):
+            return word.lstrip("\r")
+        return " " + word
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        mark, nothing = (pa.scalar(x, texts.type) for x in ("\r", ""))
+        marked = pc.replace_substring(pc.binary_join_element_wise(mark, texts, nothing),
+                                      "\n", " \n \r")
+        # A full stop or comma after a letter is always cut off; so fewer words are new.
+        marked = pc.replace_substring_regex(marked, r"(\pL)([.,]) ", "\\1 \r\\2 ")
+        if self._kind == "dropped":
+            marked = pc.ascii_lower(marked)
+        split = pc.split_pattern(marked, " ")
+        words = split.flatten().dictionary_encode()  # much faster than Python's own split
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self._known) > KNOWN_WORDS:
+            self._known.clear()
+        if new := [w for w in distinct if w not in self._known]:
+            self._learn(new)
+        ids = list(map(self._known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        order = words.indices.to_numpy()
+        lengths = sizes[order]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(starts[order] - ends[:-1], lengths) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[places], ends[split.offsets.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """One array of ids per text.  A null text counts as empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if self._kind is None:
+            usual = np.zeros(len(texts), bool)
+        else:
+            usual = ~pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
+        out: list = [None] * len(texts)
+        if usual.any():
+            ids, ends = self._encode_words(texts.filter(pa.array(usual)))
+            for i, start, end in zip(np.flatnonzero(usual), ends, ends[1:]):
+                out[i] = ids[start:end]
+        rest = np.flatnonzero(~usual)
+        for i, ids in zip(rest, self._encode(texts.take(pa.array(rest)).to_pylist())):
+            out[i] = np.frombuffer(ids, "<u4")
         return out
 
 
@@ -91,10 +128,9 @@ def encoder(path: str) -> SubwordEncoder:
     return SubwordEncoder(path)
 
 
-def small_batches(batches, column: str = "text", size: int = 4_000_000):
+def small_batches(batches, column: str = "text", size: int = 12_000_000):
     """Record batches of about `size` bytes of `column`, one row at least, so that the
     Python objects made from them stay small whatever the input's batches hold."""
-    import pyarrow.compute as pc
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         group = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
@@ -108,5 +144,4 @@ def encoded_batches(batches, path: str, end_id: int):
     with `end_id`.  A null text counts as empty."""
     end = np.array([end_id], np.uint32)
     for batch in small_batches(batches):
-        texts = [text or "" for text in batch["text"].to_pylist()]
-        yield batch, [np.concatenate([ids, end]) for ids in encoder(path).encode(texts)]
+        yield batch, [np.concatenate([ids, end]) for ids in encoder(path).encode(batch["text"])]

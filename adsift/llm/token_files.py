@@ -35,10 +35,10 @@ def pack_values(values: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data) of unsigned 32-bit values.  The last control byte is filled up
     with zeros, which are stored as values too."""
     values = np.pad(values.astype("<u4"), (0, -len(values) % 4))
-    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    control = (extra.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.astype(np.uint8).tobytes(), data.tobytes()
+    extra = (values > 0xFF).view(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    a, b, c, d = extra.reshape(-1, 4).T
+    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4, dtype=np.uint8) <= extra[:, None]]
+    return (a | b << 2 | c << 4 | d << 6).tobytes(), data.tobytes()
 
 
 def unpack_values(control: bytes, data: bytes) -> np.ndarray:
