@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import packing, token_files
+from adsift.llm import language_model, packing, quality, token_files
 from adsift.session import work_dir
 from adsift.sources.tables import table
 
@@ -34,3 +34,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                                   vocabulary_path("byte_bpe_50k.json"), end_id=0, capacity=2048)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, 2048).withColumn("length", F.col("length").cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all documents for quality, learning from four of five labelled ones."""
+    documents = table(spark, data_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(documents.where(~F.col("held_out")).join(labels, "doc_id"))
+    return documents.select("doc_id", "held_out", quality.quality_score(
+        model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all documents with a language model learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    documents = table(spark, data_dir, "documents").withColumn("train", ~held_out)
+    return language_model.score_texts(documents).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
