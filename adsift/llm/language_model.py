@@ -27,7 +27,7 @@ from adsift.llm.words import WordHashes, joined
 from adsift.session import stored
 
 BLOCK_TOKENS = 1_000_000
-KEYS_PER_GROUP = 4_000_000
+KEYS_PER_GROUP = 1_500_000
 _END = np.uint64(0)  # ends every text, and is the word before its first
 _HASHES = WordHashes()
 # The learning table: powers of two of a context's count, and eighths of a power of
@@ -38,18 +38,34 @@ _BLOCK = ("block bigint, doc_id array<bigint>, train array<boolean>, n_tokens ar
           "train_tokens bigint, words binary, tokens binary")
 
 
+def _planes(numbers: np.ndarray, width: int = 8) -> bytes:
+    """Unsigned numbers as bytes, all first bytes first: sorted, small or skewed numbers
+    then compress well where Spark shuffles or stores them."""
+    columns = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:]
+    return np.ascontiguousarray(columns.T).tobytes()
+
+
+def _numbers(planes: bytes, width: int = 8) -> np.ndarray:
+    columns = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    out = np.zeros((len(columns), 8), np.uint8)
+    out[:, 8 - width:] = columns
+    return out.view(">u8").ravel().astype(np.int64 if width < 8 else np.uint64)
+
+
 def _blocks(documents: DataFrame) -> DataFrame:
     """Documents as runs of word numbers, `BLOCK_TOKENS` or a little more to a row."""
     def pack(rows: list[tuple], number: int) -> pa.RecordBatch:
         docs, train, texts = zip(*rows)
-        words, tokens = np.unique(joined(texts), return_inverse=True)
+        words, tokens, times = np.unique(joined(texts), return_inverse=True, return_counts=True)
+        common_first = np.argsort(-times, kind="stable")
+        tokens = np.argsort(common_first)[tokens]
         lengths = [len(t) for t in texts]
         seen = sum(n for n, t in zip(lengths, train) if t)
         return pa.record_batch({
             "block": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
             "doc_id": pa.array([docs], pa.list_(pa.int64())), "train": pa.array([train], pa.list_(pa.bool_())),
             "n_tokens": pa.array([lengths], pa.list_(pa.int64())), "train_tokens": pa.array([seen], pa.int64()),
-            "words": [words.tobytes()], "tokens": [tokens.astype("<u4").tobytes()]})
+            "words": [_planes(words[common_first])], "tokens": [_planes(tokens, 4)]})
 
     def gather(batches):
         rows, size, number = [], 0, 0
@@ -70,25 +86,27 @@ def _blocks(documents: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """A block's tokens by number, with the distinct pairs that they form."""
+    """A block's distinct words and pairs in ascending order, and each token's place there."""
 
     def __init__(self, row):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+        words = _numbers(row["words"])
+        order = np.argsort(words)
+        self.words = words[order]
+        self.word_of = np.argsort(order)[_numbers(row["tokens"], 4)].astype(np.int32)
         self.lengths = np.asarray(row["n_tokens"], np.int64)
-        self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.train = np.repeat(np.asarray(row["train"], bool), self.lengths)
-        end = int(np.searchsorted(self.words, _END))
         self.first = np.cumsum(self.lengths) - self.lengths
-        before = np.roll(self.tokens, 1)
-        before[self.first] = end
-        hashes = self.words[before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.tokens]
+        self.train = np.repeat(np.asarray(row["train"], bool), self.lengths)
+        before = np.roll(self.word_of, 1)
+        before[self.first] = 0  # the end, whose hash is the smallest
+        hashes = self.words[before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word_of]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        self.pairs, self.pair_of = np.unique(hashes >> np.uint64(16), return_inverse=True)
+        self.pairs, pair_of = np.unique(hashes >> np.uint64(16), return_inverse=True)
+        self.pair_of = pair_of.astype(np.int32)
 
     def own_counts(self, numbers: np.ndarray) -> np.ndarray:
         """How often each token's number occurs in the token's own document."""
-        keys = self.document * (int(numbers.max()) + 1) + numbers
+        documents = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        keys = documents * (int(numbers.max()) + 1) + numbers
         _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
         return counts[inverse]
 
@@ -102,29 +120,28 @@ def _counts(blocks: DataFrame, groups: int) -> DataFrame:
         for frame in frames:
             for row in frame.to_dict("records"):
                 block = _Block(row)
-                for kind, keys, numbers, width in ((1, block.words, block.tokens, 8),
-                                                   (2, block.pairs, block.pair_of, 6)):
-                    own = np.bincount(numbers[block.train], minlength=len(keys)).astype("<u4")
-                    edges = np.searchsorted(keys >> np.uint64(8 * width - bits) if bits else keys * np.uint64(0),
-                                            np.arange((1 << bits) + 1))
-                    packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+                for kind, keys, places, width in ((1, block.words, block.word_of, 8),
+                                                  (2, block.pairs, block.pair_of, 6)):
+                    own = np.bincount(places[block.train], minlength=len(keys))
+                    part_of = keys >> np.uint64(8 * width - bits) if bits else np.zeros(len(keys), np.uint64)
+                    edges = np.searchsorted(part_of, np.arange((1 << bits) + 1, dtype=np.uint64))
                     yield pd.DataFrame([
-                        (row["block"], kind, part, packed[a:b].tobytes(), own[a:b].tobytes())
+                        (row["block"], kind, part, _planes(keys[a:b], width), _planes(own[a:b]))
                         for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a],
                         columns=["block", "kind", "part", "keys", "own"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         width = 8 if rows["kind"].iat[0] == 1 else 6
-        raw = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, width)
-        keys = np.pad(raw, ((0, 0), (0, 8 - width))).view("<u8").ravel()
-        own = np.frombuffer(b"".join(rows["own"]), "<u4")
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        totals = np.bincount(inverse, own, minlength=len(distinct)).astype("<u8")
-        ends = np.cumsum([len(k) // width for k in rows["keys"]])
-        rows = rows[["block", "kind", "part"]].assign(
-            counts=[c.tobytes() for c in np.split(totals[inverse], ends[:-1])], known=0)
-        rows.iloc[0, rows.columns.get_loc("known")] = int((totals > 0).sum())
-        return rows
+        keys = [_numbers(k, width) for k in rows["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(inverse, np.concatenate([_numbers(x) for x in rows["own"]]),
+                             minlength=len(distinct)).astype(np.int64)
+        out = rows[["block", "kind", "part"]].assign(
+            counts=[_planes(c) for c in np.split(totals[inverse], ends[:-1])], known=0)
+        if width == 8:  # told once for each part
+            out.iloc[0, out.columns.get_loc("known")] = int((totals > 0).sum())
+        return out
 
     return blocks.mapInPandas(split, "block bigint, kind int, part int, keys binary, own binary") \
         .groupBy("kind", "part").applyInPandas(
@@ -132,30 +149,33 @@ def _counts(blocks: DataFrame, groups: int) -> DataFrame:
 
 
 _COUNTED = ("doc_id array<bigint>, train array<boolean>, n_tokens array<bigint>, "
-            "word_counts binary, pair_counts binary, level array<int>, step array<int>, n array<bigint>")
+            "word_counts binary, pair_counts binary, known bigint, level array<int>, "
+            "step array<int>, n array<bigint>")
 
 
-def _with_counts(blocks: DataFrame, counts: DataFrame, n: int, v: int) -> DataFrame:
+def _with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     """Blocks with the counts of every token and of the pair it ends, and the block's
     share of the learning table."""
     def place(block_rows: pd.DataFrame, count_rows: pd.DataFrame) -> pd.DataFrame:
         row = block_rows.iloc[0]
         block, ordered = _Block(row), count_rows.sort_values(["kind", "part"])
-        by_word, by_pair = (np.frombuffer(b"".join(ordered["counts"][ordered["kind"] == kind]), "<u8")
+        by_word, by_pair = (np.concatenate([_numbers(c) for c in ordered["counts"][ordered["kind"] == kind]])
                             .astype(np.int64) for kind in (1, 2))
-        word, pair = by_word[block.tokens], by_pair[block.pair_of]
-        own_word, own_pair = block.own_counts(block.tokens), block.own_counts(block.pair_of)
-        context = _contexts(word, block.first, by_word[0]) - _contexts(own_word, block.first, 1)
+        word, pair = by_word[block.word_of], by_pair[block.pair_of]
+        out = {"doc_id": [row["doc_id"]], "train": [row["train"]], "n_tokens": [row["n_tokens"]],
+               "word_counts": [_planes(word)], "pair_counts": [_planes(pair)],
+               "known": [int(count_rows["known"].sum())]}
+        context = _contexts(word, block.first, by_word[0])
+        own = block.own_counts(block.word_of)
+        word -= own
+        context -= _contexts(own, block.first, 1)
+        pair -= block.own_counts(block.pair_of)
         use = block.train & (context > 0)
-        single = _single(word - own_word, n - block.lengths[block.document], v)[use]
-        ratio = (pair - own_pair)[use] / context[use] / single
+        ratio = pair[use] / context[use] / (word[use] + 0.5)
         with np.errstate(divide="ignore"):
             step = np.clip(np.floor(8 * np.log2(ratio)) + _STEP_ZERO, 0, _STEPS - 1).astype(np.int64)
         cells, times = np.unique(_level(context[use]) * _STEPS + step, return_counts=True)
-        return pd.DataFrame({
-            "doc_id": [row["doc_id"]], "train": [row["train"]], "n_tokens": [row["n_tokens"]],
-            "word_counts": [word.astype("<u8").tobytes()], "pair_counts": [pair.astype("<u8").tobytes()],
-            "level": [cells // _STEPS], "step": [cells % _STEPS], "n": [times]})
+        return pd.DataFrame(out | {"level": [cells // _STEPS], "step": [cells % _STEPS], "n": [times]})
 
     return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(place, _COUNTED)
 
@@ -175,10 +195,11 @@ def _level(context: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(context.astype(np.float64))[1], _LEVELS - 1).astype(np.int64)
 
 
-def mixture_weights(table: np.ndarray, rounds: int = 60) -> np.ndarray:
+def mixture_weights(table: np.ndarray, scale: float = 1.0, rounds: int = 60) -> np.ndarray:
     """Expectation-maximisation over the learning table: for each level, the share of
-    held-out words that the pair counts explain better than the single counts."""
-    ratios = 2.0 ** ((np.arange(_STEPS) - _STEP_ZERO + 0.5) / 8)
+    held-out words that the pair counts explain better than the single counts.  `scale`
+    turns the table's ratios into those of probabilities."""
+    ratios = scale * 2.0 ** ((np.arange(_STEPS) - _STEP_ZERO + 0.5) / 8)
     ratios[0] = 0.0  # pairs that no other document has
     seen = table.sum(axis=1)
     weights = np.where(seen > 0, 0.5, 0.0)
@@ -201,19 +222,19 @@ def score_texts(documents: DataFrame) -> DataFrame:
     blocks = stored(_blocks(documents), "text-blocks")
     n, size = blocks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)),
                          F.coalesce(F.sum(F.octet_length("tokens")) / 4, F.lit(0))).first()
-    counts = stored(_counts(blocks, 1 + int(size) // KEYS_PER_GROUP), "text-counts")
-    v = counts.where("kind = 1").agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
-    counted = stored(_with_counts(blocks, counts.drop("known"), n, v), "counted-texts")
+    counts = _counts(blocks, 1 + int(size) // KEYS_PER_GROUP)
+    counted = stored(_with_counts(blocks, counts), "counted-texts")
+    v = counted.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     table = np.zeros((_LEVELS, _STEPS))
     cells = counted.select(F.explode(F.arrays_zip("level", "step", "n")).alias("c")).select("c.*")
     for row in cells.groupBy("level", "step").agg(F.sum("n").alias("n")).collect():
         table[row.level, row.step] = row.n  # a table of fixed size
-    weights = mixture_weights(table)
+    weights = mixture_weights(table, n + 0.5 * (v + 1))
 
     def score(frames):
         for frame in frames:
             for row in frame.to_dict("records"):
-                word, pair = (np.frombuffer(row[c], "<u8").astype(np.int64)
+                word, pair = (_numbers(row[c]).astype(np.int64)
                               for c in ("word_counts", "pair_counts"))
                 lengths = np.asarray(row["n_tokens"], np.int64)
                 ends = np.cumsum(lengths)
