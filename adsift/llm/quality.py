@@ -129,23 +129,29 @@ def fit(texts: list[str], labels: np.ndarray, share_good: float) -> QualityModel
     return QualityModel(ratios, weights, bias, slope, offset + float(odds))
 
 
-def fit_quality(labelled: DataFrame, max_documents: int = 6000) -> QualityModel:
-    """Learns from `text` and `label` (1 good, 0 bad; rows with other or null labels are left
-    out).  Fits on a random sample of at most `max_documents` distinct texts, half from each
-    class, in one task; the classes' shares come from all rows.  A null text counts as empty."""
-    rows = labelled.where(F.col("label").isin(0, 1)).select(
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.col("label").cast("int").alias("label"))
-    totals = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+def fit_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 6000) -> QualityModel:
+    """Learns from `documents` (`doc_id`, `text`) that `labels` (`doc_id`, `label`) marks as
+    good (1) or bad (0); other labels are left out.
+
+    Fits in one task on a random sample of at most `max_documents` distinct texts, half from
+    each class.  Only the sample's texts are joined; the classes' shares come from all labels.
+    A null text counts as empty.
+    """
+    known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("label").cast("int").alias("label"))
+    totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if not totals:
         return fit([], np.zeros(0, np.int64), 0.5)
     half = max_documents // 2
 
     def sample(label: int) -> DataFrame:
-        # By hash, so that copies of a text come together and count once.
         share = min(1.0, 1.5 * half / max(1, totals.get(label, 0)))
-        drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-        return rows.where((F.col("label") == label) & drawn).distinct().limit(half)
+        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
+        return known.where((F.col("label") == label) & drawn).limit(half)
+
+    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    picked = texts.join(F.broadcast(sample(0).unionByName(sample(1))), "doc_id") \
+        .select("text", "label").distinct().limit(max_documents)
 
     def learn(batches):
         table = pd.concat([*batches, pd.DataFrame({"text": [], "label": []})])
@@ -155,8 +161,10 @@ def fit_quality(labelled: DataFrame, max_documents: int = 6000) -> QualityModel:
         yield pd.DataFrame({"ratios": [model.ratios.tobytes()], "weights": [model.weights.tobytes()],
                             "curve": [[model.bias, model.slope, model.offset]]})
 
-    fitted = sample(0).unionByName(sample(1)).coalesce(1).mapInPandas(
+    fitted = picked.coalesce(1).mapInPandas(
         learn, "ratios binary, weights binary, curve array<double>").first()
+    if fitted is None:  # no labelled document is there
+        return fit([], np.zeros(0, np.int64), 0.5)
     return QualityModel(np.frombuffer(fitted.ratios, np.float32),
                         np.frombuffer(fitted.weights, np.float32), *fitted.curve)
 

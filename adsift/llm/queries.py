@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import language_model, packing, quality, token_files
+from adsift.llm import (language_model, nearest, packing, quality, text_groups, token_files,
+                        vector_groups)
 from adsift.session import work_dir
 from adsift.sources.tables import table
 
@@ -38,11 +39,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores all documents for quality, learning from four of five labelled ones."""
-    documents = table(spark, data_dir, "documents").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
-    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality(documents.where(~F.col("held_out")).join(labels, "doc_id"))
-    return documents.select("doc_id", "held_out", quality.quality_score(
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    model = quality.fit_quality(documents, labels.select("doc_id", F.col("quality").alias("label")))
+    return documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(
         model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -54,3 +55,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(documents).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups all embeddings of equal label whose cosine is 0.93 or more."""
+    return vector_groups.vector_groups(table(spark, data_dir, "embeddings"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups all documents whose sets of five-word runs are similar to 0.8 or more."""
+    return text_groups.text_groups(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -14,8 +14,8 @@ def test_model_tells_noise_from_prose_and_survives_odd_texts(spark):
     rng = random.Random(2)
     rows = [(made_up(i % 4 != 0, rng), int(i % 4 != 0), i) for i in range(300)]
     rows += [(None, None, 1), ("", 1, 1), ("unlabelled", None, 2), ("other label", 7, 3)]
-    data = spark.createDataFrame(rows, "text string, label int, score int")
-    model = quality.fit_quality(data)
+    data = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, label int, score int")
+    model = quality.fit_quality(data.drop("label"), data.drop("text"))
     new = spark.createDataFrame([(made_up(True, rng), 1) for _ in range(20)] + [(made_up(False, rng), 0) for _ in range(20)]
                                 + [(None, -1), ("", -1), ("stone light " * 50000, -1)], "text string, want int")
     for r in new.select("want", quality.quality_score(model, new.text).alias("score")).collect():
@@ -25,7 +25,8 @@ def test_model_tells_noise_from_prose_and_survives_odd_texts(spark):
 
 def test_one_class_or_no_rows_give_constant_scores(spark):
     for rows, low, high in (([], 0.49, 0.51), ([("a b", 1)], 0.9, 1), ([("a b", 0)], 0, 0.1)):
-        model = quality.fit_quality(spark.createDataFrame(rows, "text string, label int"))
+        data = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, label int")
+        model = quality.fit_quality(data.drop("label"), data)
         assert low <= model.probability(quality.ngram_set("any text")) <= high
 
 
