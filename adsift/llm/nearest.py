@@ -95,8 +95,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 8
     parts = stored(filed.groupBy("slot").agg(
         F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts")), "bucket-parts")
     filed = filed.join(parts, "slot").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    probing = _filed(asked, tables, probes).join(parts, "slot").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    probing = _filed(asked, tables, probes).join(
+        parts.select(F.col("slot").alias("slot"), F.sequence(F.lit(0), F.col("parts") - 1).alias("all")),
+        "slot").select("slot", "id", "vector", F.explode("all").alias("part"))
     found = probing.groupBy("slot", "part").cogroup(filed.groupBy("slot", "part")).applyInPandas(
         lambda q, r: _closest(q, r, k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
