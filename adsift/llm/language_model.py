@@ -8,7 +8,7 @@ maximisation.  For learning, each training document is held out in turn: its own
 counts are taken off the totals before it is scored.
 
 There are about as many distinct word pairs as words of text, so counts are
-exchanged in bulk.  Documents are gathered into blocks of a million tokens.
+exchanged in bulk.  Documents are gathered into blocks of some million tokens.
 Each block sends its distinct words and pairs, packed and split by hash, to the
 tasks that add them up, and gets the totals back in the order it sent them.
 """
@@ -26,10 +26,10 @@ from adsift.llm.subwords import small_batches
 from adsift.llm.words import WordHashes, joined
 from adsift.session import stored
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 1_500_000
 KEYS_PER_GROUP = 1_500_000
 _END = np.uint64(0)  # ends every text, and is the word before its first
-_HASHES = WordHashes()
+_HASHES = WordHashes()  # of which 56 bits are used
 # The learning table: powers of two of a context's count, and eighths of a power of
 # two of the ratio between the pair's and the single word's probability.
 _LEVELS, _STEPS, _STEP_ZERO = 48, 1024, 512
@@ -38,18 +38,20 @@ _BLOCK = ("block bigint, doc_id array<bigint>, train array<boolean>, n_tokens ar
           "train_tokens bigint, words binary, tokens binary")
 
 
-def _planes(numbers: np.ndarray, width: int = 8) -> bytes:
-    """Unsigned numbers as bytes, all first bytes first: sorted, small or skewed numbers
-    then compress well where Spark shuffles or stores them."""
+def _planes(numbers: np.ndarray) -> bytes:
+    """Unsigned numbers in as few bytes each as the largest needs, all first bytes first:
+    sorted, small or skewed numbers then compress well where Spark shuffles or stores them."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
     columns = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width:]
-    return np.ascontiguousarray(columns.T).tobytes()
+    return bytes([width]) + np.ascontiguousarray(columns.T).tobytes()
 
 
-def _numbers(planes: bytes, width: int = 8) -> np.ndarray:
-    columns = np.frombuffer(planes, np.uint8).reshape(width, -1).T
-    out = np.zeros((len(columns), 8), np.uint8)
-    out[:, 8 - width:] = columns
-    return out.view(">u8").ravel().astype(np.int64 if width < 8 else np.uint64)
+def _numbers(planes: bytes, kind=np.int64) -> np.ndarray:
+    width = planes[0]
+    columns = np.frombuffer(planes, np.uint8, offset=1).reshape(width, -1)
+    out = np.zeros((columns.shape[1], 8), np.uint8)
+    out[:, 8 - width:] = columns.T
+    return out.view(">u8").ravel().astype(kind)
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
             "block": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
             "doc_id": pa.array([docs], pa.list_(pa.int64())), "train": pa.array([train], pa.list_(pa.bool_())),
             "n_tokens": pa.array([lengths], pa.list_(pa.int64())), "train_tokens": pa.array([seen], pa.int64()),
-            "words": [_planes(words[common_first])], "tokens": [_planes(tokens, 4)]})
+            "words": [_planes(words[common_first])], "tokens": [_planes(tokens)]})
 
     def gather(batches):
         rows, size, number = [], 0, 0
@@ -73,7 +75,7 @@ def _blocks(documents: DataFrame) -> DataFrame:
             for doc, train, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "train", "text"))):
                 # Lower-casing and splitting bytes touches A-Z and ASCII white space only.
                 words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-                rows.append((doc, bool(train), np.append(_HASHES.of(words), _END)))
+                rows.append((doc, bool(train), np.append(_HASHES.of(words) >> np.uint64(8), _END)))
                 size += len(words) + 1
                 if size >= BLOCK_TOKENS:
                     yield pack(rows, number)
@@ -89,10 +91,10 @@ class _Block:
     """A block's distinct words and pairs in ascending order, and each token's place there."""
 
     def __init__(self, row):
-        words = _numbers(row["words"])
+        words = _numbers(row["words"], np.uint64)
         order = np.argsort(words)
         self.words = words[order]
-        self.word_of = np.argsort(order)[_numbers(row["tokens"], 4)].astype(np.int32)
+        self.word_of = np.argsort(order)[_numbers(row["tokens"])].astype(np.int32)
         self.lengths = np.asarray(row["n_tokens"], np.int64)
         self.first = np.cumsum(self.lengths) - self.lengths
         self.train = np.repeat(np.asarray(row["train"], bool), self.lengths)
@@ -120,26 +122,25 @@ def _counts(blocks: DataFrame, groups: int) -> DataFrame:
         for frame in frames:
             for row in frame.to_dict("records"):
                 block = _Block(row)
-                for kind, keys, places, width in ((1, block.words, block.word_of, 8),
-                                                  (2, block.pairs, block.pair_of, 6)):
+                for kind, keys, places, width in ((1, block.words, block.word_of, 56),
+                                                  (2, block.pairs, block.pair_of, 48)):
                     own = np.bincount(places[block.train], minlength=len(keys))
-                    part_of = keys >> np.uint64(8 * width - bits) if bits else np.zeros(len(keys), np.uint64)
+                    part_of = keys >> np.uint64(width - bits) if bits else np.zeros(len(keys), np.uint64)
                     edges = np.searchsorted(part_of, np.arange((1 << bits) + 1, dtype=np.uint64))
                     yield pd.DataFrame([
-                        (row["block"], kind, part, _planes(keys[a:b], width), _planes(own[a:b]))
+                        (row["block"], kind, part, _planes(keys[a:b]), _planes(own[a:b]))
                         for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a],
                         columns=["block", "kind", "part", "keys", "own"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        width = 8 if rows["kind"].iat[0] == 1 else 6
-        keys = [_numbers(k, width) for k in rows["keys"]]
+        keys = [_numbers(k, np.uint64) for k in rows["keys"]]
         ends = np.cumsum([len(k) for k in keys])
         distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(inverse, np.concatenate([_numbers(x) for x in rows["own"]]),
                              minlength=len(distinct)).astype(np.int64)
         out = rows[["block", "kind", "part"]].assign(
             counts=[_planes(c) for c in np.split(totals[inverse], ends[:-1])], known=0)
-        if width == 8:  # told once for each part
+        if rows["kind"].iat[0] == 1:  # told once for each part
             out.iloc[0, out.columns.get_loc("known")] = int((totals > 0).sum())
         return out
 
@@ -160,7 +161,7 @@ def _with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
         row = block_rows.iloc[0]
         block, ordered = _Block(row), count_rows.sort_values(["kind", "part"])
         by_word, by_pair = (np.concatenate([_numbers(c) for c in ordered["counts"][ordered["kind"] == kind]])
-                            .astype(np.int64) for kind in (1, 2))
+                             for kind in (1, 2))
         word, pair = by_word[block.word_of], by_pair[block.pair_of]
         out = {"doc_id": [row["doc_id"]], "train": [row["train"]], "n_tokens": [row["n_tokens"]],
                "word_counts": [_planes(word)], "pair_counts": [_planes(pair)],
@@ -221,7 +222,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     blocks = stored(_blocks(documents), "text-blocks")
     n, size = blocks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)),
-                         F.coalesce(F.sum(F.octet_length("tokens")) / 4, F.lit(0))).first()
+                         F.coalesce(F.sum(F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, b: a + b)),
+                                    F.lit(0))).first()
     counts = _counts(blocks, 1 + int(size) // KEYS_PER_GROUP)
     counted = stored(_with_counts(blocks, counts), "counted-texts")
     v = counted.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
@@ -234,7 +236,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     def score(frames):
         for frame in frames:
             for row in frame.to_dict("records"):
-                word, pair = (_numbers(row[c]).astype(np.int64)
+                word, pair = (_numbers(row[c])
                               for c in ("word_counts", "pair_counts"))
                 lengths = np.asarray(row["n_tokens"], np.int64)
                 ends = np.cumsum(lengths)
