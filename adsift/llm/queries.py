@@ -4,12 +4,13 @@ session and the folder that holds the tables."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import (language_model, nearest, packing, quality, text_groups, token_files,
-                        vector_groups)
+from adsift.llm import (language_model, nearest, packing, pieces, quality, repeated_lines,
+                        surrogates, text_groups, token_files, vector_groups)
 from adsift.session import work_dir
 from adsift.sources.tables import table
 
@@ -71,3 +72,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is divisible by 100."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes all documents with a SentencePiece model, verifies the ids and decodes them."""
+    return pieces.encode_documents(table(spark, data_dir, "documents"),
+                                   vocabulary_path("piece_bpe_32k.model")).select(
+        "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "verified", "restored")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each line only where it occurs first."""
+    return repeated_lines.drop_repeated_lines(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_kept", "text")
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data.  The key is that of the setting
+    `spark.adsift.surrogateKey`; without it, surrogates differ from run to run."""
+    key = spark.conf.get("spark.adsift.surrogateKey", None) or secrets.token_hex(32)
+    return surrogates.replace_personal_data(table(spark, data_dir, "documents"), key).select(
+        "doc_id", "text", "n_replaced")

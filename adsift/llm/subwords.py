@@ -17,12 +17,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 KNOWN_WORDS = 800_000
 # Texts in which white space is more than single spaces and line feeds between
 # words are encoded in one go; so are those that use the marks set below.
-_UNUSUAL = ("[\x01\t\v\f\r\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-            "|[ \n][ \n]")
+_UNUSUAL = ("[\x01\t\v\f\r\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u2581\u3000]"
+            "|[ \n][ \n]|^ | $|^$")
 
 
 def _split_kind(definition: dict) -> str | None:
@@ -41,17 +42,23 @@ def _split_kind(definition: dict) -> str | None:
 
 
 class SubwordEncoder:
-    """Encodes texts with a `tokenizers` file; special tokens in a text are plain text."""
+    """Encodes texts with a `tokenizers` tokenizer; special tokens in a text are plain text.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    `kind` tells how words may be looked up: see `_split_kind`, or `prefixed` if a space is
+    put before every text and joined with the word after it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, kind: str | None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        with open(path, encoding="utf-8") as f:
-            self._kind = _split_kind(json.load(f))
-        self._tokenizer = Tokenizer.from_file(path)
+        self._kind, self._tokenizer = kind, tokenizer
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
+    @classmethod
+    def from_file(cls, path: str) -> SubwordEncoder:
+        with open(path, encoding="utf-8") as f:
+            return cls(Tokenizer.from_file(path), _split_kind(json.load(f)))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers."""
         return [array("I", e.ids).tobytes() for e in
@@ -60,7 +67,7 @@ class SubwordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encodes new words, many in one text: between two words stands a separator whose
         id no word can have."""
-        separator = "\n" if self._kind == "joined" else " \x01 "
+        separator = " \x01 " if self._kind == "dropped" else "\n"
         mark, = set(self._encode([separator]))
         lines = [words[i:i + 200] for i in range(0, len(words), 200)]
         ids = self._encode([separator.join(map(self._word_text, line)) for line in lines])
@@ -81,11 +88,12 @@ class SubwordEncoder:
         return " " + word
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        mark, nothing = (pa.scalar(x, texts.type) for x in ("\r", ""))
-        marked = pc.replace_substring(pc.binary_join_element_wise(mark, texts, nothing),
-                                      "\n", " \n \r")
-        # A full stop or comma after a letter is always cut off; so fewer words are new.
-        marked = pc.replace_substring_regex(marked, r"(\pL)([.,]) ", "\\1 \r\\2 ")
+        marked = pc.replace_substring(texts, "\n", " \n \r")
+        if self._kind != "prefixed":
+            mark, nothing = (pa.scalar(x, texts.type) for x in ("\r", ""))
+            marked = pc.binary_join_element_wise(mark, marked, nothing)
+            # A full stop or comma after a letter is always cut off; so fewer words are new.
+            marked = pc.replace_substring_regex(marked, r"(\pL)([.,]) ", "\\1 \r\\2 ")
         if self._kind == "dropped":
             marked = pc.ascii_lower(marked)
         split = pc.split_pattern(marked, " ")
@@ -117,7 +125,10 @@ class SubwordEncoder:
             for i, start, end in zip(np.flatnonzero(usual), ends, ends[1:]):
                 out[i] = ids[start:end]
         rest = np.flatnonzero(~usual)
-        for i, ids in zip(rest, self._encode(texts.take(pa.array(rest)).to_pylist())):
+        whole = texts.take(pa.array(rest, pa.int64())).to_pylist()
+        if self._kind == "prefixed":
+            whole = [" " + text if text else text for text in whole]
+        for i, ids in zip(rest, self._encode(whole)):
             out[i] = np.frombuffer(ids, "<u4")
         return out
 
@@ -125,7 +136,7 @@ class SubwordEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> SubwordEncoder:
     """The encoder of a vocabulary file, kept for later tasks of the same worker."""
-    return SubwordEncoder(path)
+    return SubwordEncoder.from_file(path)
 
 
 def small_batches(batches, column: str = "text", size: int = 12_000_000):

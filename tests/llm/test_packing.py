@@ -31,7 +31,7 @@ def test_word_lookup_gives_the_ids_of_whole_texts(name):
     alphabet = "ab Zé́'1½ \n\t\r\x0b\x1c\x1d\x85  　​.,!<|>ΣςßİÅ😀"
     texts = [t or "" for t in ODD_TEXTS]
     texts += ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 40))) for _ in range(3000)]
-    for text, got, want in zip(texts, SubwordEncoder(path).encode(pa.array(texts)), whole_text_ids(texts, path)):
+    for text, got, want in zip(texts, SubwordEncoder.from_file(path).encode(pa.array(texts)), whole_text_ids(texts, path)):
         assert got.tolist() == want, repr(text)
 
 
