@@ -10,14 +10,16 @@ def strict_json(text: Column) -> Column:
     """`text` parsed as one JSON value, or NULL.
 
     Spark's parser rejects malformed text and repeated keys but stops after
-    the first complete value.  Wrapping the text as `[text,0]` and requiring
-    exactly that two-element array makes trailing content fail too.
+    the first complete value.  The text must parse inside two wrappers, as
+    `[text,0]` with exactly two elements and as `{"a":text}`; no trailing
+    content closes both an array and an object.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     ok = (F.size(items) == 2) & (F.try_variant_get(items[1], "$", "int") == 0) \
         & (F.schema_of_variant(items[1]) == "BIGINT")
-    return F.when(ok, items[0])
+    inside = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.when(ok & inside.isNotNull(), items[0])
 
 
 def variant_type(value: Column) -> Column:

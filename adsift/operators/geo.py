@@ -9,7 +9,7 @@ empty ones included - are added to the cache.  Failures stay uncached.
 Events are reduced before they meet the cache: per cell (to find missing
 cells) or per (user, cell) (to tag users), so the join never carries raw
 events, and a venue that repeats in many events costs one row per task.
-The cache is broadcast only when its row count is proven small.
+Spark chooses how to join the cache by its size in bytes.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from adsift.functions.geohash import geohash
 from adsift.functions.json import is_string, strict_json
 from adsift.functions.numbers import parse_decimal
-from adsift.operators import lookup
 
 CELL_PRECISION = 9
 CACHE_SCHEMA = T.StructType([T.StructField("geohash", T.StringType(), True),
@@ -77,7 +76,7 @@ def cell_points(cells: DataFrame) -> DataFrame:
 
 
 def _cache_side(cache: DataFrame) -> DataFrame:
-    return lookup.broadcast_if_small(cache.select(F.col("geohash").alias("cell"), "areas"))
+    return cache.select(F.col("geohash").alias("cell"), "areas")
 
 
 def lookup_cells(cells: DataFrame, cache: DataFrame) -> DataFrame:
@@ -148,17 +147,9 @@ def resolve_cell_tags(counts: DataFrame, cache: DataFrame, cell_family: str) ->
     """(user_id, tag, weight) from (user_id, family, tag, weight) counts in
     which rows of `cell_family` carry an event cell as their tag: each such
     row becomes one tag per cached area name of the cell, other rows stay.
-
-    With a cache of proven small size this is one pass: a broadcast left
-    join and one explode.  A larger cache meets only the per-cell rows, in a
-    shuffle join.
+    Only the per-cell rows meet the cache.
     """
     is_cell = F.col("family") == cell_family
-    if lookup.is_small(cache):
-        side = F.broadcast(cache.select(F.col("geohash").alias("_cell"), "areas"))
-        joined = counts.join(side, is_cell & (F.col("tag") == F.col("_cell")), "left")
-        tags = F.when(is_cell, F.col("areas")).otherwise(F.array(F.col("tag")))
-        return joined.select("user_id", F.explode(tags).alias("tag"), "weight")
     fixed = counts.where(~is_cell).select("user_id", "tag", "weight")
     per_cell = counts.where(is_cell).select("user_id", F.col("tag").alias("cell"),
                                             F.col("weight").alias("n"))

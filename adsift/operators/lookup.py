@@ -1,9 +1,7 @@
 """Dimension tables and the lookups that join them to ad events.
 
-The app dictionary and the stop words are small, fixed-size dimensions.  A
-dimension is broadcast only after its row count has been checked against a
-bound; beyond the bound Spark's shuffle join is used instead, so a join never
-ships an unbounded table to every task.
+The joins carry no hints: Spark broadcasts a dimension that is small in bytes
+and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -13,19 +11,6 @@ from pyspark.sql import functions as F
 
 from adsift.functions import ids
 
-# Dimensions up to this many rows are broadcast to the tasks that join them.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows (counts at most max_rows+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` with a broadcast hint if its size is proven below the bound."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def load_app_dictionary(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
     """App id to app name from tab-separated dictionary lines.
@@ -58,28 +43,9 @@ def load_stopwords(lines: DataFrame) -> DataFrame:
     return words.where(F.col("word") != "").distinct()
 
 
-def _side(df: DataFrame, small: bool | None) -> DataFrame:
-    """`df` hinted for broadcast when `small` (None: check its size now)."""
-    if small is None:
-        small = is_small(df)
-    return F.broadcast(df) if small else df
-
-
-def with_app_display(events: DataFrame, dictionary: DataFrame,
-                     small: bool | None = None) -> DataFrame:
+def with_app_display(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Events with an app id or name, with `app_display`: the logged name,
-    else the dictionary's name, else the app id.
-
-    `small` says whether the dictionary's size is already proven below the
-    broadcast bound; None checks it here.
-    """
-    dim = _side(dictionary.select("appid", F.col("appname").alias("dict_appname")), small)
+    else the dictionary's name, else the app id."""
+    dim = dictionary.select("appid", F.col("appname").alias("dict_appname"))
     joined = events.where(ids.has_app()).join(dim, "appid", "left")
     return joined.withColumn("app_display", ids.app_display("dict_appname")).drop("dict_appname")
-
-
-def drop_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word",
-                   small: bool | None = None) -> DataFrame:
-    """Rows of `words` whose `col` is not a stop word (exact, case-sensitive)."""
-    stop = _side(stopwords.select(F.col("word").alias(col)), small)
-    return words.join(stop, col, "left_anti")

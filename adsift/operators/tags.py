@@ -97,21 +97,19 @@ def qualifying(events: DataFrame) -> DataFrame:
 def tag_rows(events: DataFrame, families: list[str], dictionary: DataFrame | None = None,
              stopwords: DataFrame | None = None,
              custom: dict[str, list[Column]] | None = None,
-             keep_family: bool = False, dictionary_small: bool | None = None,
-             stopwords_small: bool | None = None) -> DataFrame:
+             keep_family: bool = False) -> DataFrame:
     """One `(user_id, tag)` row per tag produced by a qualifying event.
 
     `events` must already be qualifying (see `qualifying`).  The app family
     needs `dictionary`; the keyword family uses `stopwords` when given.
     `custom` adds caller-defined families: name to a list of string
     Columns, each giving one tag per event (NULL gives none).  With
-    `keep_family` the rows also carry their `family`.  `dictionary_small`
-    and `stopwords_small` pass on proven size bounds for the broadcasts.
+    `keep_family` the rows also carry their `family`.
     """
     if "app" in families:
         if dictionary is None:
             raise ValueError("the app tag family needs the app dictionary")
-        events = lookup.with_app_display(events, dictionary, dictionary_small)
+        events = lookup.with_app_display(events, dictionary)
     pairs = [F.struct(F.lit(name).alias("family"), tag.alias("tag"))
              for name in families if name != KEYWORD for tag in FIXED_FAMILIES[name]()]
     pairs += [F.struct(F.lit(name).alias("family"), tag.cast("string").alias("tag"))
@@ -125,9 +123,7 @@ def tag_rows(events: DataFrame, families: list[str], dictionary: DataFrame | Non
     if KEYWORD in families and stopwords is not None:
         stop = stopwords.select(F.lit(KEYWORD).alias("family"),
                                 F.concat(F.lit("K"), F.col("word")).alias("tag"))
-        side = F.broadcast(stop) if (stopwords_small if stopwords_small is not None
-                                     else lookup.is_small(stop)) else stop
-        rows = rows.join(side, ["family", "tag"], "left_anti")
+        rows = rows.join(stop, ["family", "tag"], "left_anti")
     return rows.select("user_id", "family", "tag") if keep_family else rows.select("user_id", "tag")
 
 

@@ -9,6 +9,7 @@ count printed.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,20 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--input", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder the job writes to")
-    parser.add_argument("--store", default=None,
-                        help="existing keyed store to merge into (store jobs only)")
+    parser.add_argument("--store", help="existing keyed store to merge into")
+    parser.add_argument("--from-day", help="first day to report, yyyy-MM-dd")
+    parser.add_argument("--to-day", help="last day to report, yyyy-MM-dd")
+    parser.add_argument("--jdbc-url", help="database to publish to; without it, one in memory")
+    parser.add_argument("--jdbc-table", help="table to overwrite there")
+    parser.add_argument("--jdbc-driver", help="class name of the database driver")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
+    options = {"store_dir": args.store, "jdbc_url": args.jdbc_url, "table": args.jdbc_table,
+               "jdbc_properties": {"driver": args.jdbc_driver} if args.jdbc_driver else None,
+               "days": (args.from_day, args.to_day) if args.from_day or args.to_day else None}
+    extra = {name: value for name, value in options.items() if value is not None}
+    if unknown := extra.keys() - inspect.signature(jobs[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no such option: {', '.join(sorted(unknown))}")
     spark: SparkSession = build_session(f"adsift-{args.job}", args.master)
-    extra = {"store": args.store} if args.store else {}
     result = jobs[args.job](spark, args.input, args.output, **extra)
     print(f"{args.job}: {result.count()} rows written to {args.output}")

@@ -18,10 +18,9 @@ from adsift.functions.numbers import DECIMAL_PATTERN
 from adsift.operators import geo
 from adsift.operators import profiles as po
 from adsift.operators import tags as to
-from adsift.plans.lookups import (app_dictionary, dictionary_is_small, stopword_set,
-                                  stopwords_are_small)
+from adsift.plans.lookups import app_dictionary, stopword_set
 from adsift.plans.profiles import PROFILE_SCHEMA, QUALIFYING_SQL, tag_rows_sql
-from adsift.session import work_dir
+from adsift.session import stored, work_dir
 from adsift.sources import sinks, tables
 
 
@@ -29,7 +28,7 @@ CELL_FAMILY = "_cell"
 
 
 def _cells(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    events = tables.spread(tables.events(spark, data_dir))
+    events = tables.events(spark, data_dir)
     return geo.with_cells(geo.with_valid_coordinates(events, keep or []))
 
 
@@ -67,7 +66,7 @@ def refresh_area_cache(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _qualifying_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = to.qualifying(tables.spread(tables.events(spark, data_dir)))
+    ev = to.qualifying(tables.events(spark, data_dir))
     return geo.with_cells(geo.with_valid_coordinates(ev, to.TAG_INPUT_COLUMNS))
 
 
@@ -88,9 +87,10 @@ def full_tag_counts(spark: SparkSession, data_dir: str,
     # scan and one shuffle count both the tags and the (user, cell) pairs.
     rows = to.tag_rows(cells, to.FULL, app_dictionary(spark, data_dir),
                        stopword_set(spark, data_dir), custom={CELL_FAMILY: [F.col("cell")]},
-                       keep_family=True, dictionary_small=dictionary_is_small(spark, data_dir),
-                       stopwords_small=stopwords_are_small(spark, data_dir))
-    resolved = geo.resolve_cell_tags(to.count_tags(rows), cache, CELL_FAMILY)
+                       keep_family=True)
+    # Stored, so that events are scanned and tagged once for both kinds of rows.
+    counts = stored(to.count_tags(rows), "tag_counts")
+    resolved = geo.resolve_cell_tags(counts, cache, CELL_FAMILY)
     return to.add_counts(resolved)
 
 
@@ -186,9 +186,9 @@ USER_PROFILES_GEO_SQL = (
 def main(argv: list[str] | None = None) -> None:
     """`python -m adsift.plans.geo user_profiles_geo --input DIR --output DIR`."""
     from adsift.plans.cli import run_jobs
-    run_jobs({"user_profiles_geo": lambda s, i, o, store=None: user_profiles_geo(
+    run_jobs({"user_profiles_geo": lambda s, i, o: user_profiles_geo(
                   s, i, o + "/profiles", o + "/area_cache"),
-              "refresh_area_cache": lambda s, i, o, store=None: refresh_area_cache(s, i, o)},
+              "refresh_area_cache": lambda s, i, o: refresh_area_cache(s, i, o)},
              argv, __name__)
 
 

@@ -15,25 +15,15 @@ from adsift.sources import tables
 
 def app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per app id from the dictionary file; the last line wins."""
-    return lookup.load_app_dictionary(tables.table(spark, data_dir, "app_dict_lines"))
-
-
-def dictionary_is_small(spark: SparkSession, data_dir: str) -> bool:
-    """Whether the dictionary fits the broadcast bound, proven on its file:
-    it has at most as many ids as the file has lines (a scan, no shuffle)."""
-    return lookup.is_small(tables.table(spark, data_dir, "app_dict_lines"))
-
-
-def stopwords_are_small(spark: SparkSession, data_dir: str) -> bool:
-    """Whether the stop words fit the broadcast bound, proven on their file:
-    there are at most as many words as pieces of its lines."""
-    lines = tables.table(spark, data_dir, "stopword_lines")
-    return lookup.is_small(lines.select(F.explode(F.split(F.col("value"), " ", -1))))
+    lines = tables.lines(spark, data_dir, "app_dict_lines")
+    if "line_no" not in lines.columns:
+        lines = lookup.with_line_order(lines)
+    return lookup.load_app_dictionary(lines)
 
 
 def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct stop words of the stop-word file."""
-    return lookup.load_stopwords(tables.table(spark, data_dir, "stopword_lines"))
+    return lookup.load_stopwords(tables.lines(spark, data_dir, "stopword_lines"))
 
 
 def resolve_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +34,7 @@ def resolve_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_app_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every event with an app id or name."""
     ev = tables.events(spark, data_dir).select("sessionid", "appid", "appname")
-    return lookup.with_app_display(ev, app_dictionary(spark, data_dir),
-                                   dictionary_is_small(spark, data_dir)).select(
+    return lookup.with_app_display(ev, app_dictionary(spark, data_dir)).select(
         "sessionid", "appid", "appname", "app_display")
 
 
@@ -111,8 +100,8 @@ def main(argv: list[str] | None = None) -> None:
     run_jobs({"app_dictionary": write(app_dictionary), "stopword_set": write(stopword_set),
               "resolve_user_ids": write(resolve_user_ids),
               "resolve_app_names": write(resolve_app_names),
-              "publish_app_dictionary": lambda s, i, o, store=None: publish_app_dictionary(
-                  s, i, store, o)}, argv, __name__)
+              "publish_app_dictionary": lambda s, i, o, store_dir=None: publish_app_dictionary(
+                  s, i, store_dir, o)}, argv, __name__)
 
 
 if __name__ == "__main__":

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from adsift.operators import profiles as po
 from adsift.operators import tags as to
 from adsift.plans.lookups import (APP_DICTIONARY_SQL, USER_ID_SQL, app_dictionary,
-                                  dictionary_is_small, stopword_set, stopwords_are_small)
+                                  stopword_set)
 from adsift.schema import PROFILE_TAGS_TYPE
 from adsift.session import work_dir
 from adsift.sources import sinks, tables
@@ -27,13 +27,10 @@ PROFILE_SCHEMA = T.StructType([T.StructField("user_id", T.StringType(), True),
 
 def family_counts(spark: SparkSession, data_dir: str, families: list[str]) -> DataFrame:
     """(user_id, tag, weight) over qualifying events for the given families."""
-    ev = to.qualifying(tables.spread(tables.events(spark, data_dir)))
+    ev = to.qualifying(tables.events(spark, data_dir))
     dictionary = app_dictionary(spark, data_dir) if "app" in families else None
     stop = stopword_set(spark, data_dir) if to.KEYWORD in families else None
-    return to.count_tags(to.tag_rows(
-        ev, families, dictionary, stop,
-        dictionary_small=dictionary_is_small(spark, data_dir) if dictionary is not None else None,
-        stopwords_small=stopwords_are_small(spark, data_dir) if stop is not None else None))
+    return to.count_tags(to.tag_rows(ev, families, dictionary, stop))
 
 
 def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +180,7 @@ def main(argv: list[str] | None = None) -> None:
             query(spark, i).write.mode("errorifexists").parquet(o)
             return spark.read.parquet(o)
         return job
-    run_jobs({"user_profiles": lambda s, i, o, store=None: user_profiles(s, i, o),
+    run_jobs({"user_profiles": lambda s, i, o: user_profiles(s, i, o),
               "user_tag_counts": write(user_tag_counts),
               "context_user_tags": write(context_user_tags),
               "tag_audience_sizes": write(tag_audience_sizes),

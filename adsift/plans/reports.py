@@ -19,17 +19,20 @@ from adsift.operators import kpi as ko
 from adsift.session import work_dir
 from adsift.sources import sinks, tables
 
+# The first and last day to report (`yyyy-MM-dd`, None for open); None: all events.
+Days = tuple[str | None, str | None] | None
+
 # ---------------------------------------------------------------- reports
 
 
-def region_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_kpi_report(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Nine KPIs per day, province and city; bids exclude order 0."""
-    return ko.region_kpi_report(tables.events(spark, data_dir), excluded_order_id=0)
+    return ko.region_kpi_report(tables.events(spark, data_dir, days), excluded_order_id=0)
 
 
-def region_kpis_order1(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_kpis_order1(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """The region report with bids excluding order 1, as the other reports do."""
-    return ko.region_kpi_report(tables.events(spark, data_dir), excluded_order_id=1)
+    return ko.region_kpi_report(tables.events(spark, data_dir, days), excluded_order_id=1)
 
 
 def event_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,30 +40,30 @@ def event_kpi_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ko.event_kpi_flags(tables.events(spark, data_dir), excluded_order_id=1)
 
 
-def daily_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_kpi_totals(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Nine KPIs per day (bids exclude order 0, as in the region report)."""
-    return ko.daily_kpi_totals(tables.events(spark, data_dir), excluded_order_id=0)
+    return ko.daily_kpi_totals(tables.events(spark, data_dir, days), excluded_order_id=0)
 
 
-def kpi_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ko.kpi_report(tables.events(spark, data_dir), ["day", "ispname"], 1)
+def kpi_by_carrier(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "ispname"], 1)
 
 
-def kpi_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ko.kpi_report(tables.events(spark, data_dir), ["day", "networkmannername"], 1)
+def kpi_by_network(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "networkmannername"], 1)
 
 
-def kpi_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ko.kpi_report(tables.events(spark, data_dir), ["day", "client"], 1)
+def kpi_by_os(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "client"], 1)
 
 
-def kpi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ko.kpi_report(tables.events(spark, data_dir), ["day", "adplatformproviderid"], 1)
+def kpi_by_channel(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "adplatformproviderid"], 1)
 
 
-def kpi_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_device_type(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Nine KPIs per day and device type code (bids exclude order 1)."""
-    return ko.kpi_report(tables.events(spark, data_dir), ["day", "devicetype"], 1)
+    return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "devicetype"], 1)
 
 
 def daily_user_reach(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
@@ -214,20 +217,27 @@ def _writing(report):
     return job
 
 
+def _dated(report):
+    def job(spark: SparkSession, input_dir: str, output: str, days: Days = None) -> DataFrame:
+        report(spark, input_dir, days).write.mode("errorifexists").parquet(output)
+        return spark.read.parquet(output)
+    return job
+
+
 JOBS = {
-    "region_kpi_report": _writing(region_kpi_report),
-    "region_kpis_order1": _writing(region_kpis_order1),
-    "daily_kpi_totals": _writing(daily_kpi_totals),
+    "region_kpi_report": _dated(region_kpi_report),
+    "region_kpis_order1": _dated(region_kpis_order1),
+    "daily_kpi_totals": _dated(daily_kpi_totals),
     "daily_region_counts": _writing(daily_region_counts),
-    "kpi_by_carrier": _writing(kpi_by_carrier),
-    "kpi_by_network": _writing(kpi_by_network),
-    "kpi_by_os": _writing(kpi_by_os),
-    "kpi_by_channel": _writing(kpi_by_channel),
-    "kpi_by_device_type": _writing(kpi_by_device_type),
+    "kpi_by_carrier": _dated(kpi_by_carrier),
+    "kpi_by_network": _dated(kpi_by_network),
+    "kpi_by_os": _dated(kpi_by_os),
+    "kpi_by_channel": _dated(kpi_by_channel),
+    "kpi_by_device_type": _dated(kpi_by_device_type),
     "daily_user_reach": _writing(daily_user_reach),
     "approx_region_users": _writing(approx_region_users),
     "winprice_quantiles": _writing(winprice_quantiles),
-    "publish_region_counts": lambda spark, i, o: publish_region_counts(spark, i, o),
+    "publish_region_counts": publish_region_counts,
 }
 
 

@@ -16,7 +16,7 @@ SHOP_EVENT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True),
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread(tables.read_lines_table(spark, tables.table_path(data_dir, "shop_log_lines")))
+    return tables.lines(spark, data_dir, "shop_log_lines")
 
 
 def clean_shop_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def shop_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     """`python -m adsift.plans.shop clean_shop_log --input DIR --output DIR`."""
     from adsift.plans.cli import run_jobs
-    run_jobs({"clean_shop_log": lambda s, i, o, store=None: clean_shop_log(s, i, o)},
+    run_jobs({"clean_shop_log": lambda s, i, o: clean_shop_log(s, i, o)},
              argv, __name__)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adsift.schema import AD_EVENT_SCHEMA
@@ -46,8 +47,32 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return read_text_lines(spark, path)
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ad_events(spark, table_path(data_dir, "ad_events"))
+def lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Raw lines of a folder's table `name`: `<name>.parquet`, else text in `<name>.txt`
+    (a file or a folder of files, compressed or not)."""
+    path = table_path(data_dir, name)
+    return read_lines_table(spark, path if path_exists(spark, path) else os.path.join(
+        data_dir, f"{name}.txt"))
+
+
+def events(spark: SparkSession, data_dir: str,
+           days: tuple[str | None, str | None] | None = None) -> DataFrame:
+    """The ad events, all or those of `days` (first and last, `yyyy-MM-dd`, None for open).
+
+    A table partitioned by `day` is then read for those days only.  By default all events
+    are there, also those with odd or missing dates.
+    """
+    path = table_path(data_dir, "ad_events")
+    if not days:
+        return read_ad_events(spark, path)
+    stored_days = "day" in spark.read.parquet(path).columns
+    fields = AD_EVENT_SCHEMA.fields + [T.StructField("day", T.StringType())] * stored_days
+    rows = spark.read.schema(T.StructType(fields)).parquet(path)
+    day = F.col("day") if stored_days else F.substring("requestdate", 1, 10)
+    for bound, keeps in zip(days, (day.__ge__, day.__le__)):
+        if bound:
+            rows = rows.where(keeps(bound))
+    return rows.select(*AD_EVENT_SCHEMA.names)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,17 +87,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """`df`, redistributed over all cores only when its scan arrives in fewer
-    partitions than the cluster's default parallelism (a small input stored
-    as one file).  Large inputs already arrive in many splits and pass
-    through unchanged, so no shuffle is added at scale."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def sql_over(df: DataFrame, view: str, sql: str) -> DataFrame:
     """Exposes `df` as temporary view `view` and runs `sql` over it."""
     df.createOrReplaceTempView(view)

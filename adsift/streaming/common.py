@@ -4,7 +4,7 @@ Streams read files as they arrive in a folder.  Aggregating jobs keep their
 state and progress in a checkpoint folder and emit, per micro-batch, the
 rows whose aggregate changed (update mode).  The change-log sink stores
 each micro-batch's rows under `_batch=<id>`; a batch that Spark replays
-after a failure is written once, so a replay never duplicates rows.
+after a failure replaces its own folder, so a replay never duplicates rows.
 Reading the sink takes, per key, the row of the latest batch (or the latest
 by an explicit order), which is the current value of every key.
 """
@@ -52,13 +52,10 @@ class ChangeLog:
         self.order = order or []
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Stores one micro-batch.  A batch that was already committed (its
-        `_SUCCESS` marker exists) is skipped when Spark replays it; a partial
-        attempt of this sink's own batch folder is replaced."""
-        target = os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}")
-        if path_exists(rows.sparkSession, os.path.join(target, "_SUCCESS")):
-            return
-        rows.write.mode("overwrite").parquet(target)
+        """Stores one micro-batch in its own folder.  A batch that Spark replays
+        after a failure is run and written again, over its first attempt: only
+        so is its state committed."""
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The current table: per key, the row with the greatest order

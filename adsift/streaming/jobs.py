@@ -177,6 +177,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="sink folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
     parser.add_argument("--tables", default=None, help="folder with the dictionary and stop words")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "text"],
+                        help="format of the shop log lines")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--master", default=None)
     a = parser.parse_args(argv)
@@ -193,7 +195,7 @@ def main(argv: list[str] | None = None) -> None:
     elif a.job == "profile_cells":
         out = run_profile_cells(spark, a.input, a.output, a.checkpoint, n)
     else:
-        out = run_clean_shop_log(spark, a.input, a.output, a.checkpoint, "parquet", n)
+        out = run_clean_shop_log(spark, a.input, a.output, a.checkpoint, a.format, n)
     print(f"{a.job}: {out.count()} rows in {a.output}")
 
 

@@ -113,12 +113,3 @@ def test_resolver_fills_missing_cells(spark, sf, scratch):
     fresh = geo.refresh_cache(cache, missing, stored)
     assert fresh.count() == cache.count() + missing.count()
     assert geo.missing_cells(gp._cells(spark, sf), fresh).count() == 0
-
-
-def test_large_cache_path_gives_same_tags(spark, sf, scratch, monkeypatch):
-    small = gp.full_tag_counts(spark, sf, scratch + "/c1")
-    want = sorted(map(tuple, small.collect()))
-    from adsift.operators import lookup
-    monkeypatch.setattr(lookup, "is_small", lambda df, max_rows=0: False)
-    large = gp.full_tag_counts(spark, sf, scratch + "/c2")
-    assert sorted(map(tuple, large.collect())) == want

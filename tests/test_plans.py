@@ -80,13 +80,3 @@ def test_int_rule_matches_plain_python(spark, texts):
 def test_top_k_keeps_only_k_per_task(spark, sf):
     for df in [profiles.user_top_tags(spark, sf), media.top_apps_by_spend(spark, sf)]:
         assert "WindowGroupLimit" in _plan(df)
-
-
-def test_spread_leaves_split_inputs_alone(spark, sf):
-    from adsift.sources import tables
-    many = spark.range(0, 1000, 1, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(many) is many
-    one = tables.events(spark, sf)
-    spread = tables.spread(one)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread.count() == one.count()
