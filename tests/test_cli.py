@@ -2,7 +2,9 @@
 
 import os
 
-from adsift.plans import cleaning, geo, lookups, reports
+import pytest
+
+from adsift.plans import cleaning, geo, lookups, media, reports, shop
 from adsift.streaming import jobs
 
 
@@ -53,3 +55,32 @@ def test_stream_job_resumes_from_its_checkpoint(spark, sf, scratch):
     sink = jobs.ChangeLog(os.path.join(scratch, "sink"), ["day", "provincename", "cityname"])
     got = sink.read(spark, jobs.REGION_SCHEMA)
     assert got.count() == reports.region_kpi_report(spark, sf).count()
+
+
+def test_text_files_as_input(spark, sf, scratch):
+    tables = {"shop_log_lines": "value", "app_dict_lines": "value", "stopword_lines": "value"}
+    for name, column in tables.items():
+        rows = spark.read.parquet(f"{sf}/{name}.parquet")
+        rows = rows.orderBy("line_no") if "line_no" in rows.columns else rows
+        rows.select(column).coalesce(1).write.text(f"{scratch}/in/{name}.txt")
+    shop.main(["clean_shop_log", "--input", f"{scratch}/in", "--output", f"{scratch}/shop"])
+    assert spark.read.json(f"{scratch}/shop").count() == shop.clean_shop_log(spark, sf).count()
+    lookups.main(["app_dictionary", "--input", f"{scratch}/in", "--output", f"{scratch}/apps"])
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/apps").collect())) == sorted(
+        map(tuple, lookups.app_dictionary(spark, sf).collect()))
+    lookups.main(["stopword_set", "--input", f"{scratch}/in", "--output", f"{scratch}/words"])
+    assert spark.read.parquet(f"{scratch}/words").count() == lookups.stopword_set(spark, sf).count()
+
+
+def test_publishing_to_a_database(spark, sf, scratch):
+    url = "jdbc:derby:memory:clitest;create=true"
+    options = ["--jdbc-url", url, "--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver", "--jdbc-table", "chosen"]
+    reports.main(["publish_region_counts", "--input", sf, "--output", f"{scratch}/json", *options])
+    assert spark.read.jdbc(url, "chosen").count() == spark.read.json(f"{scratch}/json").count()
+    media.main(["media_kpi_report_stored", "--input", sf, "--output", f"{scratch}/media", *options])
+    assert spark.read.jdbc(url, "chosen").count() == spark.read.parquet(f"{scratch}/media").count()
+
+
+def test_options_that_a_job_cannot_use_are_refused(sf, scratch):
+    with pytest.raises(SystemExit):
+        shop.main(["clean_shop_log", "--input", sf, "--output", f"{scratch}/x", "--store", scratch])

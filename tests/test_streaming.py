@@ -105,3 +105,26 @@ def test_change_log_compacts_to_current_rows(spark, sf, scratch):
     flat = compact(spark, ChangeLog(scratch + "/sink", ["day", "provincename", "cityname"]),
                    jobs.REGION_SCHEMA, scratch + "/flat")
     _same(flat, out)
+
+
+@pytest.mark.parametrize("name", ["region_kpis", "media_kpis", "user_tag_counts"])
+def test_stream_survives_a_stop_before_its_last_commit(spark, sf, scratch, name):
+    paths = _split(spark, sf + "/ad_events.parquet", scratch + "/parts", 3, "sessionid")
+    inbox, sink, checkpoint = (f"{scratch}/{d}" for d in ("inbox", "sink", "ck"))
+    os.makedirs(inbox)
+    dictionary, words = app_dictionary(spark, sf), stopword_set(spark, sf)
+    run, batch = {
+        "region_kpis": (lambda: jobs.run_region_kpis(spark, inbox, sink, checkpoint, 1), reports.region_kpi_report),
+        "media_kpis": (lambda: jobs.run_media_kpis(spark, inbox, dictionary, sink, checkpoint, 1), media.media_kpi_report),
+        "user_tag_counts": (lambda: jobs.run_user_tag_counts(spark, inbox, dictionary, words, sink, checkpoint, 1),
+                            profiles.user_tag_counts)}[name]
+    _arrive(paths, inbox, 2)
+    run()
+    # As after a crash between the sink's write and Spark's commit entry.
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for f in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, f)):
+            os.remove(os.path.join(commits, f))
+    _arrive(paths, inbox, 3)
+    _same(run(), batch(spark, sf))
