@@ -30,11 +30,15 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("--jdbc-url", help="database to publish to; without it, one in memory")
     parser.add_argument("--jdbc-table", help="table to overwrite there")
     parser.add_argument("--jdbc-driver", help="class name of the database driver")
+    parser.add_argument("--wanted", help="tags that an audience must have, separated by commas")
+    parser.add_argument("--unwanted", help="tags that an audience must not have")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     options = {"store_dir": args.store, "jdbc_url": args.jdbc_url, "table": args.jdbc_table,
                "jdbc_properties": {"driver": args.jdbc_driver} if args.jdbc_driver else None,
                "days": (args.from_day, args.to_day) if args.from_day or args.to_day else None}
+    options |= {name: tuple(filter(None, tags.split(","))) for name, tags in
+                (("wanted", args.wanted), ("unwanted", args.unwanted)) if tags is not None}
     extra = {name: value for name, value in options.items() if value is not None}
     if unknown := extra.keys() - inspect.signature(jobs[args.job]).parameters.keys():
         parser.error(f"{args.job} takes no such option: {', '.join(sorted(unknown))}")

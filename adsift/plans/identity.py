@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from adsift.operators import identity
 from adsift.operators import profiles as po
 from adsift.plans.profiles import USER_TAG_COUNTS_SQL, user_tag_counts
-from adsift.sources import tables
+from adsift.session import stored, work_dir
+from adsift.sources import sinks, tables
 
 
 def link_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,28 @@ def linked_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.nest_profiles(merged, "group_id")
 
 
+def export_audience(spark: SparkSession, data_dir: str, output: str | None = None,
+                    wanted: tuple[str, ...] = ("D00010001",),
+                    unwanted: tuple[str, ...] = ("D00010002",)) -> DataFrame:
+    """Writes every device id of the people whose tags include all `wanted` and none of the
+    `unwanted` ones (replacing `output`) and returns them read back.
+
+    A person is an identity group with the tags of all its ids.
+    """
+    groups = stored(link_device_ids(spark, data_dir), "identity_groups")
+    tags = user_tag_counts(spark, data_dir).select(F.col("user_id").alias("device_id"), "tag")
+    if wanted:
+        tags = tags.where(F.col("tag").isin(*wanted, *unwanted))
+    found = tags.join(groups, "device_id").groupBy("group_id").agg(F.collect_set(
+        F.when(F.col("tag").isin(*wanted, *unwanted), F.col("tag"))).alias("tags"))
+    matches = reduce(lambda a, b: a & b, [F.array_contains("tags", t) for t in wanted]
+                     + [~F.array_contains("tags", t) for t in unwanted], F.lit(True))
+    output = output or work_dir(spark, "audience")
+    audience = groups.join(found.where(matches).select("group_id"), "group_id", "left_semi")
+    sinks.replace_output(audience.select("device_id", "group_id"), output)
+    return spark.read.parquet(output)
+
+
 # ------------------------------------------------------------ DuckDB SQL
 
 _IDS = ", ".join(["imei", "mac", "idfa", "openudid", "androidid", "imeimd5", "macmd5", "idfamd5",
@@ -56,12 +80,13 @@ def main(argv: list[str] | None = None) -> None:
     from adsift.plans.cli import run_jobs
 
     def write(query):
-        def job(spark, i, o, store=None):
+        def job(spark, i, o):
             query(spark, i).write.mode("errorifexists").parquet(o)
             return spark.read.parquet(o)
         return job
     run_jobs({"link_device_ids": write(link_device_ids),
-              "linked_user_profiles": write(linked_user_profiles)}, argv, __name__)
+              "linked_user_profiles": write(linked_user_profiles),
+              "export_audience": export_audience}, argv, __name__)
 
 
 if __name__ == "__main__":

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adsift.functions import ids
 from adsift.operators import kpi as ko
+from adsift.plans.lookups import USER_ID_SQL
 from adsift.session import work_dir
 from adsift.sources import sinks, tables
 
@@ -66,6 +67,23 @@ def kpi_by_device_type(spark: SparkSession, data_dir: str, days: Days = None) ->
     return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "devicetype"], 1)
 
 
+def advertiser_frequency_report(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    """How many users saw an advertiser's ads once, twice and so on, and how often they
+    clicked: the table from which frequency caps are set.
+
+    One row per advertiser and number of impressions of a user; users who clicked without a
+    recorded impression have frequency 0.  Only effective events of known users count.
+    """
+    ev = tables.events(spark, data_dir, days).where(
+        (F.col("iseffective") == 1) & F.col("requestmode").isin(2, 3))
+    users = ev.select("advertisersid", "requestmode", ids.user_id().alias("user_id")).where(
+        "user_id is not null").groupBy("advertisersid", "user_id").agg(
+        F.count_if(F.col("requestmode") == 2).alias("frequency"),
+        F.count_if(F.col("requestmode") == 3).alias("clicks"))
+    return users.groupBy("advertisersid", "frequency").agg(
+        F.count("*").alias("users"), F.sum("clicks").alias("clicks"))
+
+
 def daily_user_reach(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct users per day over all events (HyperLogLog++)."""
     ev = tables.events(spark, data_dir)
@@ -208,6 +226,15 @@ PREVIEW_REGION_KPIS_SQL = (
     "LIMIT 10")
 
 
+ADVERTISER_FREQUENCY_REPORT_SQL = f"""
+WITH u AS (SELECT advertisersid, {USER_ID_SQL} AS user_id, requestmode FROM ad_events
+           WHERE iseffective = 1 AND requestmode IN (2, 3)),
+f AS (SELECT advertisersid, count_if(requestmode = 2) AS frequency, count_if(requestmode = 3) AS clicks
+      FROM u WHERE user_id IS NOT NULL GROUP BY advertisersid, user_id)
+SELECT advertisersid, CAST(frequency AS BIGINT) AS frequency, count(*) AS users,
+       CAST(sum(clicks) AS BIGINT) AS clicks FROM f GROUP BY advertisersid, frequency"""
+
+
 # ------------------------------------------------------------------ jobs
 
 def _writing(report):
@@ -235,6 +262,7 @@ JOBS = {
     "kpi_by_channel": _dated(kpi_by_channel),
     "kpi_by_device_type": _dated(kpi_by_device_type),
     "daily_user_reach": _writing(daily_user_reach),
+    "advertiser_frequency_report": _dated(advertiser_frequency_report),
     "approx_region_users": _writing(approx_region_users),
     "winprice_quantiles": _writing(winprice_quantiles),
     "publish_region_counts": publish_region_counts,

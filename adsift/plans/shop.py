@@ -5,8 +5,10 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adsift.functions.json import is_string
 from adsift.operators import redact
 from adsift.session import work_dir
 from adsift.sources import sinks, tables
@@ -32,10 +34,40 @@ def shop_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return redact.status_counts(redact.redact_lines(_lines(spark, data_dir)))
 
 
+def shop_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits: runs of events without a pause of more than `gap_minutes`, with
+    how many pages were viewed, items put in the cart and orders submitted.
+
+    Events need a user id (a string in `u.id`) and a `commit_time` in whole milliseconds.
+    """
+    events = redact.redact_lines(_lines(spark, data_dir)).where("status = 'ok'")
+    v = F.try_parse_json("value")
+    user, time, kind = (F.try_variant_get(v, path, "variant") for path in ("$.u.id", "$.commit_time", "$.logType"))
+    ms = F.when(F.schema_of_variant(time).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"),
+                F.try_variant_get(time, "$", "double"))
+    parsed = events.select(
+        F.when(is_string(user), F.try_variant_get(user, "$", "string")).alias("user_id"), ms.alias("ms"),
+        F.when(is_string(kind), F.try_variant_get(kind, "$", "string")).alias("kind")).where(
+        (F.col("user_id") != "") & (F.col("ms") == F.rint("ms")) & (F.abs("ms") < 1e15))
+    # Half a millisecond more than the gap, so that a pause of just the gap is no new visit.
+    visit = F.session_window(F.timestamp_millis(F.col("ms").cast("bigint")),
+                             f"{gap_minutes * 60_000_000 + 500} microseconds")
+    kinds = {"views": "pageView", "carts": "addCart", "orders": "submitOrder"}
+    return parsed.groupBy("user_id", visit).agg(
+        F.min("ms").cast("bigint").alias("start_ms"), F.max("ms").cast("bigint").alias("end_ms"),
+        F.count("*").alias("events"), *(F.count_if(F.coalesce(F.col("kind") == k, F.lit(False))).alias(name)
+                                        for name, k in kinds.items())).drop("session_window")
+
+
 def main(argv: list[str] | None = None) -> None:
     """`python -m adsift.plans.shop clean_shop_log --input DIR --output DIR`."""
     from adsift.plans.cli import run_jobs
-    run_jobs({"clean_shop_log": lambda s, i, o: clean_shop_log(s, i, o)},
+
+    def write_sessions(spark, i, o):
+        shop_sessions(spark, i).write.mode("errorifexists").parquet(o)
+        return spark.read.parquet(o)
+    run_jobs({"clean_shop_log": lambda s, i, o: clean_shop_log(s, i, o),
+              "shop_sessions": write_sessions},
              argv, __name__)
 
 
