@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsift.session import stored
+
 SALTS = 16
 _ID = ["h1", "h2"]
 
 
 def _halves(line: Column, words: Column) -> Column:
-    """Keys of the line's first and last half.  A line one word shorter has halves as long
-    as this line's or as the second pair's."""
+    """The line's first and last half as `side, size, key`.  A line one word shorter has
+    halves as long as this line's or as the second pair's."""
     def pair(size: Column) -> list[Column]:
         return [F.struct(F.lit(side).alias("side"), size.alias("size"), F.xxhash64(
             F.lit(side), size, F.call_function("substring_index", line, F.lit(" "), count)).alias("key"))
@@ -32,6 +34,24 @@ def _halves(line: Column, words: Column) -> Column:
                                     *pair(F.floor((words - 2) / 2).cast("int"))))
 
 
+def _words(line: Column) -> Column:
+    return F.length(line) - F.length(F.translate(line, " ", "")) + 1
+
+
+def _only_likely(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`lines` without most of those whose `h1` is not in `wanted`, dropped where they are read.
+
+    The wanted hashes set bits in a table of fixed size, 2 MB, which every task gets.
+    """
+    value = F.pmod("h1", F.lit(512 * 32768))
+    bits = wanted.groupBy(F.bitmap_bucket_number(value).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    place = F.bitmap_bit_position(value)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return lines.withColumn("bucket", F.bitmap_bucket_number(value)).join(F.broadcast(bits), "bucket") \
+        .where(F.getbit(byte.cast("bigint"), (place % 8).cast("int")) == 1).drop("bucket", "bits")
+
+
 def _join_salted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Joins groups to their rows, those of one key spread over `SALTS` tasks."""
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
@@ -50,13 +70,16 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
         | (after(a, place + 1) == after(b, place)) | (after(a, place) == after(b, place + 1))
 
 
-def _near_copies(distinct: DataFrame) -> DataFrame:
-    """`h1, h2` of the lines that are one word edit away from an earlier line."""
-    halves = distinct.select(*_ID, F.inline(_halves(F.col("line"), F.col("words"))))
+def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
+    """`h1, h2` of the distinct lines that are one word edit away from an earlier one."""
+    halves = distinct.select(*_ID, F.explode("halves").alias("key"))
     shared = halves.groupBy("key").count().where("count > 1").select("key")
-    wanted = _join_salted(halves, shared, "key").select(*_ID, "side", "size").distinct()
-    lines = distinct.join(wanted, _ID).select(
-        *_ID, "at", "side", "size", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("w"))
+    wanted = stored(_join_salted(halves, shared, "key").select(*_ID).distinct(), "similar-lines")
+    texts = _only_likely(lines, wanted).join(distinct.join(wanted, _ID, "left_semi").select(*_ID, "at"), [*_ID, "at"])
+    lines = stored(texts.select(*_ID, "at", F.inline(_halves(F.col("line"), _words(F.col("line")))), "line")
+                   .join(shared, "key", "left_semi")
+                   .select(*_ID, "at", "side", "size", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("w")),
+                   "similar-line-words")
     # Gaps lie in the half that is not shared.
     count = F.size("w")
     gaps = F.when(F.col("side") == 0, F.sequence("size", count)).otherwise(
@@ -89,25 +112,21 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """
     own = documents.drop("n_lines", "n_kept")
     split = F.split("text", "\n(?=[^\n])")
-    compared = F.rtrim(F.col("line"), F.lit("\n"))
+    plain = F.rtrim(F.col("line"), F.lit("\n"))
     lines = own.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id"), F.posexplode(split).alias("pos", "line"))
-    distinct = lines.groupBy(F.xxhash64(compared).alias("h1"), F.xxhash64(F.lit(1), compared).alias("h2")) \
-        .agg(F.min(F.struct("doc_id", "pos", "line")).alias("first"))
-    text = F.rtrim(F.col("first.line"), F.lit("\n"))
-    words = F.length(text) - F.length(F.translate(text, " ", "")) + 1
-    candidates = distinct.select(*_ID, F.struct("first.doc_id", "first.pos").alias("at"),
-                                 text.alias("line"), words.alias("words")).where(F.col("words") >= max(min_words, 4))
-    kept = distinct.join(_near_copies(candidates), _ID, "left_anti").groupBy(
-        F.col("first.doc_id").alias("id")).agg(F.sort_array(F.collect_list(
-            F.struct("first.pos", "first.line"))).alias("kept"))
-    total = F.coalesce(F.size(split), F.lit(0))
-    # The text itself comes back with the lines; only a row that is not compared keeps its own.
-    rest = own.select("doc_id", F.struct(*(c for c in own.columns if c != "text")).alias("own"),
-                      total.alias("n_lines"), F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(
-                          F.when(F.col("text").isNotNull(), F.lit(""))).alias("left"))
-    text = F.coalesce(F.array_join("kept.line", "\n"), "left")
+        F.col("doc_id"), F.posexplode(split).alias("pos", "line")).select(
+        F.xxhash64(plain).alias("h1"), F.xxhash64(F.lit(1), plain).alias("h2"),
+        F.struct("doc_id", "pos").alias("at"), plain.alias("line"))
+    halves = F.when(_words(F.col("line")) >= max(min_words, 4),
+                    F.transform(_halves(F.col("line"), _words(F.col("line"))), lambda half: half.key))
+    distinct = stored(lines.groupBy(*_ID).agg(F.min(F.struct("at", halves.alias("halves"))).alias("first"))
+                      .select(*_ID, "first.*"), "distinct-lines")
+    kept = distinct.join(_near_copies(distinct, lines), _ID, "left_anti").groupBy(
+        F.col("at.doc_id").alias("id")).agg(F.collect_set("at.pos").alias("kept"))
+    rest = own.select("doc_id", F.struct("*").alias("own"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"))
+    joined = rest.join(kept, F.col("doc_id") == F.col("id"), "left")
     count = F.when(F.col("doc_id").isNull(), F.col("n_lines")).otherwise(F.coalesce(F.size("kept"), F.lit(0)))
-    return rest.join(kept, F.col("doc_id") == F.col("id"), "left").select(
-        *(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
-        "n_lines", count.alias("n_kept"))
+    text = F.when(F.col("doc_id").isNull() | (count == F.col("n_lines")), F.col("own.text")).otherwise(F.array_join(
+        F.filter(F.split("own.text", "\n(?=[^\n])"), lambda _, i: F.coalesce(F.array_contains("kept", i), F.lit(False))), "\n"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
+                         "n_lines", count.alias("n_kept"))
