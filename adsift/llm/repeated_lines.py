@@ -22,34 +22,29 @@ SALTS = 16
 _ID = ["h1", "h2"]
 
 
-def _halves(line: Column, words: Column) -> Column:
+def _halves(line: str, words: str) -> list[Column]:
     """The line's first and last half as `side, size, key`.  A line one word shorter has
     halves as long as this line's or as the second pair's."""
-    def pair(size: Column) -> list[Column]:
-        return [F.struct(F.lit(side).alias("side"), size.alias("size"), F.xxhash64(
-            F.lit(side), size, F.call_function("substring_index", line, F.lit(" "), count)).alias("key"))
-            for side, count in ((0, size), (1, -size))]
+    sizes = [F.floor((F.col(words) - less) / 2).cast("int") for less in (1, 2)]
+    return [F.struct(F.lit(side).alias("side"), size.alias("size"), F.xxhash64(
+        F.lit(side), size, F.call_function("substring_index", line, F.lit(" "), -size if side else size)
+    ).alias("key")) for size in sizes for side in (0, 1)]
 
-    return F.array_distinct(F.array(*pair(F.floor((words - 1) / 2).cast("int")),
-                                    *pair(F.floor((words - 2) / 2).cast("int"))))
 
+def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Adds `likely`: false only where `column`, a hash, is not among the `wanted` ones.
 
-def _words(line: Column) -> Column:
-    return F.length(line) - F.length(F.translate(line, " ", "")) + 1
-
-
-def _only_likely(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`lines` without most of those whose `h1` is not in `wanted`, dropped where they are read.
-
-    The wanted hashes set bits in a table of fixed size, 2 MB, which every task gets.
+    The wanted hashes set bits in a table of fixed size, 2 MB, which every task gets; so
+    rows are told apart where they are read, and most need not be moved.
     """
-    value = F.pmod("h1", F.lit(512 * 32768))
+    value = F.pmod(column, F.lit(512 * 32768))
     bits = wanted.groupBy(F.bitmap_bucket_number(value).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
     place = F.bitmap_bit_position(value)
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return lines.withColumn("bucket", F.bitmap_bucket_number(value)).join(F.broadcast(bits), "bucket") \
-        .where(F.getbit(byte.cast("bigint"), (place % 8).cast("int")) == 1).drop("bucket", "bits")
+    bit = F.getbit(byte.cast("bigint"), (place % 8).cast("int")) == 1
+    return rows.withColumn("bucket", F.bitmap_bucket_number(value)).join(F.broadcast(bits), "bucket", "left") \
+        .withColumn("likely", F.coalesce(bit, F.lit(False))).drop("bucket", "bits")
 
 
 def _join_salted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -72,14 +67,15 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """`h1, h2` of the distinct lines that are one word edit away from an earlier one."""
-    halves = distinct.select(*_ID, F.explode("halves").alias("key"))
-    shared = halves.groupBy("key").count().where("count > 1").select("key")
-    wanted = stored(_join_salted(halves, shared, "key").select(*_ID).distinct(), "similar-lines")
-    texts = _only_likely(lines, wanted).join(distinct.join(wanted, _ID, "left_semi").select(*_ID, "at"), [*_ID, "at"])
-    lines = stored(texts.select(*_ID, "at", F.inline(_halves(F.col("line"), _words(F.col("line")))), "line")
-                   .join(shared, "key", "left_semi")
-                   .select(*_ID, "at", "side", "size", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("w")),
-                   "similar-line-words")
+    halves = distinct.select(*_ID, F.explode(F.array_distinct("halves")).alias("key"))
+    shared = stored(halves.groupBy("key").count().where("count > 1").select("key"), "shared-halves")
+    wanted = stored(_join_salted(halves, shared, "key").select(*_ID).distinct().join(distinct, _ID)
+                    .select(*_ID, "at"), "similar-lines")
+    texts = _likely(lines, "h1", wanted).where("likely").drop("likely").join(wanted, [*_ID, "at"])
+    sides = texts.select(*_ID, "at", "line", F.inline(F.array_distinct(F.array(*_halves("line", "words")))))
+    lines = stored(_likely(sides, "key", shared).where("likely").select(
+        *_ID, "at", "side", "size", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("w")),
+        "similar-line-words")
     # Gaps lie in the half that is not shared.
     count = F.size("w")
     gaps = F.when(F.col("side") == 0, F.sequence("size", count)).otherwise(
@@ -88,6 +84,8 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     rest = F.concat(F.slice("w", 1, F.col("gap")), F.slice("w", F.col("gap") + 2, F.size("w")))
     keys = F.array(F.xxhash64("gap", "w"), F.when(F.col("gap") < F.size("w"), F.xxhash64("gap", rest)))
     variants = opened.select(*_ID, "at", F.explode(keys).alias("variant")).where("variant is not null")
+    repeated = stored(variants.groupBy("variant").count().where("count > 1").select("variant"), "repeated-variants")
+    variants = _likely(variants, "variant", repeated).where("likely").drop("likely")
     earliest = variants.groupBy("variant").agg(F.min("at").alias("earliest"), F.count("*").alias("n")) \
         .where("n > 1").drop("n")
     pairs = _join_salted(variants, earliest, "variant").where("earliest < at") \
@@ -117,16 +115,30 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
         F.col("doc_id"), F.posexplode(split).alias("pos", "line")).select(
         F.xxhash64(plain).alias("h1"), F.xxhash64(F.lit(1), plain).alias("h2"),
         F.struct("doc_id", "pos").alias("at"), plain.alias("line"))
-    halves = F.when(_words(F.col("line")) >= max(min_words, 4),
-                    F.transform(_halves(F.col("line"), _words(F.col("line"))), lambda half: half.key))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    lines = lines.withColumn("words", spaces + 1)
+    halves = F.when(F.col("words") >= max(min_words, 4), F.array(*(h.key for h in _halves("line", "words"))))
     distinct = stored(lines.groupBy(*_ID).agg(F.min(F.struct("at", halves.alias("halves"))).alias("first"))
                       .select(*_ID, "first.*"), "distinct-lines")
     kept = distinct.join(_near_copies(distinct, lines), _ID, "left_anti").groupBy(
         F.col("at.doc_id").alias("id")).agg(F.collect_set("at.pos").alias("kept"))
-    rest = own.select("doc_id", F.struct("*").alias("own"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"))
-    joined = rest.join(kept, F.col("doc_id") == F.col("id"), "left")
-    count = F.when(F.col("doc_id").isNull(), F.col("n_lines")).otherwise(F.coalesce(F.size("kept"), F.lit(0)))
-    text = F.when(F.col("doc_id").isNull() | (count == F.col("n_lines")), F.col("own.text")).otherwise(F.array_join(
-        F.filter(F.split("own.text", "\n(?=[^\n])"), lambda _, i: F.coalesce(F.array_contains("kept", i), F.lit(False))), "\n"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
-                         "n_lines", count.alias("n_kept"))
+    # Only documents that lose lines are moved to meet their list of lines to keep.
+    total = F.coalesce(F.size(split), F.lit(0))
+    changed = stored(own.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", total.alias("n"))
+                     .join(kept, F.col("doc_id") == F.col("id"), "left")
+                     .where(F.coalesce(F.size("kept"), F.lit(0)) < F.col("n"))
+                     .select(F.xxhash64("doc_id").alias("hash"), F.col("doc_id").alias("id"), "kept").distinct(),
+                     "changed-documents")
+    rows = _likely(own.select("doc_id", F.xxhash64("doc_id").alias("hash"), F.struct("*").alias("own"), total.alias("n_lines")),
+                   "hash", changed)
+    joined = rows.where("likely").join(changed.drop("hash"), F.col("doc_id") == F.col("id"), "left")
+    text = F.when(F.col("id").isNull(), F.col("own.text")).otherwise(F.array_join(F.filter(
+        F.split("own.text", "\n(?=[^\n])"), lambda _, i: F.coalesce(F.array_contains("kept", i), F.lit(False))), "\n"))
+    count = F.when(F.col("id").isNull(), F.col("n_lines")).otherwise(F.coalesce(F.size("kept"), F.lit(0)))
+
+    def finished(rows: DataFrame, text: Column, count: Column) -> DataFrame:
+        return rows.select(*(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
+                           "n_lines", count.alias("n_kept"))
+
+    return finished(rows.where("not likely"), F.col("own.text"), F.col("n_lines")).unionByName(
+        finished(joined, text, count))
