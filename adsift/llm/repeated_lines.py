@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from adsift.session import stored
 
-SALTS = 16
 _ID = ["h1", "h2"]
 
 
@@ -47,13 +46,6 @@ def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
         .withColumn("likely", F.coalesce(bit, F.lit(False))).drop("bucket", "bits")
 
 
-def _join_salted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Joins groups to their rows, those of one key spread over `SALTS` tasks."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    return rows.withColumn("salt", F.pmod("h1", F.lit(SALTS)).cast("int")).join(
-        groups.withColumn("salt", salts), [key, "salt"]).drop("salt")
-
-
 def _one_edit_apart(a: Column, b: Column) -> Column:
     """Whether two word arrays differ by one word inserted, deleted or replaced at most."""
     def after(words: Column, place: Column) -> Column:
@@ -69,7 +61,7 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """`h1, h2` of the distinct lines that are one word edit away from an earlier one."""
     halves = distinct.select(*_ID, F.explode(F.array_distinct("halves")).alias("key"))
     shared = stored(halves.groupBy("key").count().where("count > 1").select("key"), "shared-halves")
-    wanted = stored(_join_salted(halves, shared, "key").select(*_ID).distinct().join(distinct, _ID)
+    wanted = stored(halves.join(shared, "key").select(*_ID).distinct().join(distinct, _ID)
                     .select(*_ID, "at"), "similar-lines")
     texts = _likely(lines, "h1", wanted).where("likely").drop("likely").join(wanted, [*_ID, "at"])
     sides = texts.select(*_ID, "at", "line", F.inline(F.array_distinct(F.array(*_halves("line", "words")))))
@@ -86,9 +78,10 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     variants = opened.select(*_ID, "at", F.explode(keys).alias("variant")).where("variant is not null")
     repeated = stored(variants.groupBy("variant").count().where("count > 1").select("variant"), "repeated-variants")
     variants = _likely(variants, "variant", repeated).where("likely").drop("likely")
-    earliest = variants.groupBy("variant").agg(F.min("at").alias("earliest"), F.count("*").alias("n")) \
-        .where("n > 1").drop("n")
-    pairs = _join_salted(variants, earliest, "variant").where("earliest < at") \
+    # Stored, so that the join is between plain shuffles and a very common variant can be split.
+    earliest = stored(variants.groupBy("variant").agg(F.min("at").alias("earliest"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "earliest-lines")
+    pairs = variants.join(earliest, "variant").where("earliest < at") \
         .groupBy(*_ID, "at").agg(F.min("earliest").alias("earliest"))
     texts = lines.select(*_ID, "at", "w").distinct()
     return pairs.join(texts.drop("at"), _ID).join(
