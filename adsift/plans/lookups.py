@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adsift.functions import ids
 from adsift.operators import lookup, store

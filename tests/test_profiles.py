@@ -40,17 +40,17 @@ def _events(spark, rows):
 
 
 def test_hand_cases(spark):
-    stop = spark.createDataFrame([("ald",)], "word string")
+    stop = spark.createDataFrame([("and",)], "word string")
     rows = [dict(imei="u1", appid="a", appname="Go", adspacetype=t, client=1,
-                 keywords="123|123|ashd|ald|jj|la|b|𠂉x") for t in (9, 10, 123, -1)]
+                 keywords="tea|tea|shoes|and|of|x||𠂉x") for t in (9, 10, 123, -1)]
     ev = to.qualifying(_events(spark, rows))
     dictionary = spark.createDataFrame([("a", "Chess")], "appid string, appname string")
     counts = {(r.tag): r.weight for r in
               to.count_tags(to.tag_rows(ev, to.BASIC, dictionary, stop)).collect()}
     for tag in ["LC09", "LC10", "LC123", "LC0-1"]:
         assert counts[tag] == 1
-    assert counts["K123"] == 8 and counts["Kashd"] == 4 and counts["K𠂉x"] == 4
-    assert "Kald" not in counts and "Kjj" not in counts
+    assert counts["Ktea"] == 8 and counts["Kshoes"] == 4 and counts["K𠂉x"] == 4
+    assert "Kand" not in counts and "Kof" not in counts
     assert counts["APPGo"] == 4 and counts["D00010001"] == 4 and counts["ZP"] == 4
 
 
