@@ -61,7 +61,7 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """`h1, h2` of the distinct lines that are one word edit away from an earlier one."""
     halves = distinct.select(*_ID, F.explode(F.array_distinct("halves")).alias("key"))
     shared = stored(halves.groupBy("key").count().where("count > 1").select("key"), "shared-halves")
-    wanted = stored(halves.join(shared, "key").select(*_ID).distinct().join(distinct, _ID)
+    wanted = stored(_likely(halves, "key", shared).where("likely").join(shared, "key").select(*_ID).distinct().join(distinct, _ID)
                     .select(*_ID, "at"), "similar-lines")
     texts = _likely(lines, "h1", wanted).where("likely").drop("likely").join(wanted, [*_ID, "at"])
     sides = texts.select(*_ID, "at", "line", F.inline(F.array_distinct(F.array(*_halves("line", "words")))))
