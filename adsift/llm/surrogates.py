@@ -4,7 +4,7 @@ Detected are e-mail and IPv4 addresses, phone, card, account and social security
 numbers, passwords and access tokens after their name, and names after a title.  A
 surrogate has the form of what it replaces: signs stay, digits become digits, letters become
 letters of the same case and script, card numbers keep a valid check digit, and names get
-names of the title's gender.  The same original always gets the same surrogate, also across
+names of the title's gender.  Where a form has no free surrogate left, a longer one is taken.  The same original always gets the same surrogate, also across
 documents and runs with the same key; different originals get different ones, and none
 gets what occurs as an original.  Surnames are replaced on their own, so that `Mr. John
 Smith` and `Mr. Smith` stay one person.
@@ -13,6 +13,7 @@ Smith` and `Mr. Smith` stay one person.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # Each pattern starts at the start of a word, so that long runs are read once.
 PATTERNS = {
-    "secret": r"(?<![\w+/-])(?<=(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[\w+/-]{6,}+",
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "secret": r"(?<![\w+/-])(?<=(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)(?=[_+/-]*+[A-Za-z0-9])[\w+/-]{6,}+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?=[.-]*+[\p{L}\p{N}])[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
@@ -44,6 +45,8 @@ PATTERNS = {
 }
 _ANY = "|".join(PATTERNS.values())
 _MARK = "\x01"
+# So often a surrogate of the original's own length is drawn; then each draw is a sign longer.
+SAME_LENGTH_DRAWS = 10
 
 
 def _kind(piece: Column) -> Column:
@@ -106,6 +109,8 @@ def _with_check_digit(number: Column) -> Column:
 def _surrogate(attempt: int) -> Column:
     """A surrogate for the row's `kind` and `original`, by its `numbers`."""
     number = lambda i: F.element_at("numbers", i + 1)
+    longer = max(0, attempt + 1 - SAME_LENGTH_DRAWS)
+    form = F.concat("original", F.lit("0" * longer))
     script = F.when(F.col("original").rlike(r"\p{IsCyrillic}"), "Cyrillic").otherwise("Latin")
     def name(script_name: str) -> Column:
         ending = reduce(lambda rest, kind: F.when(F.col("kind") == kind, ENDINGS[kind][script_name]).otherwise(rest),
@@ -115,20 +120,20 @@ def _surrogate(attempt: int) -> Column:
     top_level = F.concat(F.lit("."), F.substring_index("original", ".", -1))
     before = F.substring(F.col("original"), F.lit(1), F.length("original") - F.length(top_level))
     return F.when(F.col("kind").isin(*ENDINGS), F.when(script == "Cyrillic", name("Cyrillic")).otherwise(name("Latin"))) \
-        .when(F.col("kind") == "email", F.concat(_same_form(before, F.lit(0)), top_level)) \
-        .when(F.col("kind") == "ip", F.concat_ws(".", *((number(i) % 254 + 1).cast("string") for i in range(4)))) \
-        .when(F.col("kind") == "card", _with_check_digit(_same_form(F.col("original"), F.lit(1)))) \
-        .when(F.col("kind") == "phone", _same_form(F.col("original"), F.length(F.regexp_extract("original", r"^\+\d", 0)))) \
-        .when(F.col("kind") == "iban", _same_form(F.col("original"), F.lit(2))) \
-        .otherwise(_same_form(F.col("original"), F.lit(0)))
+        .when(F.col("kind") == "email", F.concat(_same_form(F.concat(F.lit("a" * longer), before), F.lit(0)), top_level)) \
+        .when(F.col("kind") == "ip", F.concat_ws(".", *((number(i) % 254 + 1).cast("string") for i in range(4 + longer)))) \
+        .when(F.col("kind") == "card", _with_check_digit(_same_form(form, F.lit(1)))) \
+        .when(F.col("kind") == "phone", _same_form(form, F.length(F.regexp_extract("original", r"^\+\d", 0)))) \
+        .when(F.col("kind") == "iban", _same_form(form, F.lit(2))) \
+        .otherwise(_same_form(form, F.lit(0)))
 
 
-def _distinct_surrogates(originals: DataFrame, key: str, max_attempts: int = 30) -> DataFrame:
+def _distinct_surrogates(originals: DataFrame, key: str) -> DataFrame:
     """`kind, original, surrogate`, one to one.  Originals whose surrogate is taken, or is
     itself an original, draw again."""
     done, waiting = None, originals
     first = Window.partitionBy("surrogate").orderBy("kind", "original")
-    for attempt in range(max_attempts):
+    for attempt in count():
         drawn = waiting.withColumn("numbers", _numbers(key, attempt, F.length("original") + 8 + attempt)) \
             .withColumn("surrogate", _surrogate(attempt)).drop("numbers")
         taken = originals.select(F.col("original").alias("surrogate"))
@@ -142,7 +147,6 @@ def _distinct_surrogates(originals: DataFrame, key: str, max_attempts: int = 30)
         waiting = drawn.where(~free).select("kind", "original")
         if waiting.isEmpty():
             return done
-    raise RuntimeError(f"no free surrogates of the same form after {max_attempts} attempts")
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

@@ -51,6 +51,16 @@ def test_crowded_forms_stay_distinct(spark):
     assert len(set(got)) == len(texts) and not set(got) & set(texts)
 
 
+def test_blank_fields_stay_and_full_forms_grow(spark):
+    # Made-up form fields, and all ten addresses that one digit before `@-.example` allows.
+    blank = ["Password: ________", "token = ------", "__@--.--"]
+    full = [f"{i}@-.example" for i in range(10)]
+    got = [r.text for _, r in sorted(replaced(spark, texts=blank + full).items())]
+    assert got[:3] == blank
+    assert len(set(got)) == len(got) and not set(got[3:]) & set(full)
+    assert all(re.fullmatch(r"[a-z]*\d@-\.example", text) for text in got[3:])
+
+
 def test_no_rows_and_no_python(spark, sf):
     data = spark.createDataFrame([], "doc_id bigint, text string")
     assert surrogates.replace_personal_data(data, "k").collect() == []
