@@ -6,12 +6,17 @@ surrogate has the form of what it replaces: signs stay, digits become digits, le
 letters of the same case and script, card numbers keep a valid check digit, and names get
 names of the title's gender.  Where a form has no free surrogate left, a longer one is taken.  The same original always gets the same surrogate, also across
 documents and runs with the same key; different originals get different ones, and none
-gets what occurs as an original.  Surnames are replaced on their own, so that `Mr. John
-Smith` and `Mr. Smith` stay one person.
+gets what occurs as an original.
+
+Each part of a name is replaced on its own, also where it stands without a title elsewhere
+in the document, so that `Mr. John Smith`, `Mr. Smith` and `Smith` stay one person.  After a
+title that tells no gender, given names follow the gender that the same full name has after
+other titles.  Particles (`von`, `de la`) stay, and initials become other initials.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from itertools import count
 
@@ -31,7 +36,19 @@ ENDINGS = {"female": {"Latin": "na", "Cyrillic": "на"}, "male": {"Latin": "rik
            "neutral": {"Latin": "sel", "Cyrillic": "сел"}, "surname": {"Latin": "berg", "Cyrillic": "берг"}}
 
 _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
+_TITLED = rf"(?<!\p{{L}})(?:(?:{_TITLES})\.? )++"
+_WORD = r"\p{Lu}[\p{L}\p{M}]++"
+# One part of a name, such as `Smith-Jones` or `O'Neill`, and what may stand before it.
+_NAME = rf"(?:(?:\p{{Lu}}|d)['’])?{_WORD}(?:[-'’](?:\p{{Lu}}['’])?{_WORD})*+"
+_BEFORE = r"(?:(?:\p{Lu}\.|von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|bin|ibn|al|el) )*+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_PHONES = (
+    r"\+\d{1,3}(?: ?\(0\))?(?: \d(?= \d\d))?(?:[ .-]?\(?\d{2,4}\)?){2,5}",
+    r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",  # 503 555 0100
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})",  # 06 12 34 56 78
+    r"\(?0[1-9]\d{1,3}(?:\) ?|[ /-]| / )\d(?:[ -]?\d){4,8}",  # 030 1234567
+    r"[6-9]\d\d(?:[ -]\d{3}[ -]\d{3}|(?: \d\d){3})|9\d \d{3} \d\d \d\d",  # 612 345 678
+)
 # Each pattern starts at the start of a word, so that long runs are read once.
 PATTERNS = {
     "secret": r"(?<![\w+/-])(?<=(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)(?=[_+/-]*+[A-Za-z0-9])[\w+/-]{6,}+",
@@ -39,9 +56,9 @@ PATTERNS = {
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}.-])(?:\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}.-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "phone": rf"(?<![\p{{L}}\p{{N}}.-])(?:{'|'.join(_PHONES)})(?![\p{{L}}\p{{N}}])",
+    "name": rf"{_TITLED}{_BEFORE}{_NAME}(?: {_BEFORE}{_NAME}){{0,3}}",
 }
 _ANY = "|".join(PATTERNS.values())
 _MARK = "\x01"
@@ -57,15 +74,31 @@ def _kind(piece: Column) -> Column:
 
 
 def _parts(piece: Column) -> Column:
-    """The parts of a piece that get surrogates of their own: `kind, original`."""
-    words = F.split(piece, " ")
-    title = F.rtrim(words[0], F.lit("."))
-    gender = F.when(title.isin(*FEMALE_TITLES), "female").when(title.isin(*MALE_TITLES), "male").otherwise("neutral")
-    surname = F.struct(F.lit("surname").alias("kind"), F.element_at(words, -1).alias("original"))
-    given = F.struct(gender.alias("kind"), words[1].alias("original"))
-    return F.when(_kind(piece) == "name", F.when(F.size(words) > 2, F.array(given, surname))
-                  .otherwise(F.array(surname))).otherwise(
-        F.array(F.struct(_kind(piece).alias("kind"), piece.alias("original"))))
+    """The parts of a piece: `kind, before, original`, where `before` stands before the part and
+    stays.  Parts without a kind get no surrogate of their own."""
+    title = F.regexp_extract(piece, f"^{_TITLED}", 0)
+    name = F.substring(piece, F.length(title) + 1, F.length(piece))
+    gender = F.when(title.rlike(rf"(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES)})(?!\p{{L}})"), "female").when(
+        title.rlike(rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES)})(?!\p{{L}})"), "male").otherwise("neutral")
+    words = F.regexp_extract_all(name, F.lit(r"([ '’-]*[^ '’-]+)"), F.lit(1))
+    in_surname = F.size(F.regexp_extract_all(F.substring_index(name, " ", -1), F.lit("([^ '’-]+)"), F.lit(1)))
+
+    def part(word: Column, i: Column) -> Column:
+        original = F.regexp_extract(word, "[^ '’-]+", 0)
+        kind = F.when(original.rlike(f"^{_WORD}$"), F.when(i >= F.size(words) - in_surname, "surname").otherwise(gender))
+        return F.struct(kind.alias("kind"), F.concat(F.when(i == 0, title).otherwise(""), F.regexp_extract(
+            word, "^[ '’-]*", 0)).alias("before"), original.alias("original"))
+
+    return F.when(_kind(piece) == "name", F.transform(words, part)).otherwise(
+        F.array(F.struct(_kind(piece).alias("kind"), F.lit("").alias("before"), piece.alias("original"))))
+
+
+def _other_initial(initial: Column, key: str) -> Column:
+    """`J.` as another capital with a full stop; anything else as it is."""
+    turn = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    capitals = [letters.upper() for letters in LETTERS.values()]
+    turned = [c[1 + turn % (len(c) - 1):] + c[:1 + turn % (len(c) - 1)] for c in capitals]
+    return F.when(initial.endswith("."), F.translate(initial, "".join(capitals), "".join(turned))).otherwise(initial)
 
 
 def _numbers(key: str, attempt: int, length: Column) -> Column:
@@ -149,6 +182,25 @@ def _distinct_surrogates(originals: DataFrame, key: str) -> DataFrame:
             return done
 
 
+def _new_pieces(pieces: DataFrame, key: str) -> DataFrame:
+    """`piece, entries` for distinct pieces: what becomes of the piece, and of each part of a
+    name where it stands alone (marked by `_MARK`), as `old, new`."""
+    parts = pieces.select("piece", F.posexplode(_parts(F.col("piece"))).alias("part", "x")).select("piece", "part", "x.*")
+    person = F.regexp_replace("piece", f"^{_TITLED}", "")
+    given = parts.where(F.col("kind").isin("female", "male", "neutral")).select("piece", person.alias("person"), "kind").distinct()
+    known = given.where("kind <> 'neutral'").groupBy("person").agg(F.min("kind").alias("gender"))
+    genders = given.where("kind = 'neutral'").join(known, "person").select("piece", "gender")
+    parts = stored(parts.join(genders, "piece", "left").withColumn("kind", F.when(
+        F.col("kind") == "neutral", F.coalesce("gender", "kind")).otherwise(F.col("kind"))).drop("gender"), "personal-parts")
+    surrogates = _distinct_surrogates(stored(parts.where("kind is not null").select("kind", "original").distinct(), "originals"), key)
+    alone = F.when(F.col("kind").isin(*ENDINGS), F.struct(F.concat(F.lit(_MARK), "original").alias("old"), F.col("surrogate").alias("new")))
+    new = F.concat("before", F.coalesce("surrogate", _other_initial(F.col("original"), key)))
+    return parts.join(surrogates, ["kind", "original"], "left").groupBy("piece").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("part", new.alias("new")))), lambda x: x.new), "").alias("new"),
+        F.collect_set(alone).alias("alone")).select("piece", F.concat(
+            F.array(F.struct(F.col("piece").alias("old"), "new")), "alone").alias("entries"))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Replaces personal data in `text` by surrogates that depend on the secret `key`.
 
@@ -162,17 +214,24 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     marked = F.regexp_replace(F.translate("text", _MARK, ""), f"({_ANY})", f"{_MARK}$1{_MARK}")
     found = stored(own.where(has_data).select(F.struct("*").alias("own"), F.split(marked, _MARK).alias("pieces"),
                                               F.monotonically_increasing_id().alias("row")), "personal-data")
-    parts = found.select("row", F.posexplode("pieces").alias("at", "piece")).where("at % 2 = 1").select(
-        "row", "at", "piece", F.posexplode(_parts(F.col("piece"))).alias("part", "x")).select("row", "at", "piece", "part", "x.*")
-    surrogates = _distinct_surrogates(stored(parts.select("kind", "original").distinct(), "originals"), key)
-    new = parts.join(surrogates, ["kind", "original"]).groupBy("row", "at", "piece").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("part", "surrogate"))),
-                                 lambda x: x.surrogate), " ").alias("new"))
-    title = F.when(_kind(F.col("piece")) == "name", F.concat(F.substring_index("piece", " ", 1), F.lit(" "))).otherwise("")
-    by_row = new.groupBy("row").agg(F.map_from_entries(F.collect_list(
-        F.struct("at", F.concat(title, "new")))).alias("new"))
-    text = F.array_join(F.transform("pieces", lambda piece, i: F.coalesce(F.col("new")[i], piece)), "")
-    replaced = found.join(by_row, "row").select(
+    places = found.select("row", F.explode(F.array_distinct(F.filter("pieces", lambda _, i: i % 2 == 1))).alias("piece"))
+    new = places.join(_new_pieces(stored(places.select("piece").distinct(), "personal-pieces"), key), "piece")
+    # A name's part that is a given name here and a surname there has one surrogate without title.
+    by_row = new.select("row", F.inline("entries")).groupBy("row", "old").agg(
+        F.min("new").alias("new")).groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("old", "new"))).alias("new"))
+    has_names = F.exists(F.map_keys("new"), lambda old: old.startswith(_MARK))
+
+    def renewed(piece: Column, i: Column) -> Column:
+        """The piece as `old, new`, and text between pieces word by word if names may be in it."""
+        words = F.split(F.regexp_replace(piece, rf"(?<![\p{{L}}\p{{M}}])({_WORD})", f"{_MARK}$1{_MARK}"), _MARK)
+        return F.when(i % 2 == 1, F.array(F.struct(piece.alias("old"), F.col("new")[piece].alias("new")))).when(
+            F.col("has_names"), F.transform(words, lambda word, j: F.struct(word.alias("old"), F.when(
+                j % 2 == 1, F.col("new")[F.concat(F.lit(_MARK), word)]).alias("new")))).otherwise(
+            F.array(F.struct(piece.alias("old"), F.lit(None).cast("string").alias("new"))))
+
+    replaced = found.join(by_row.withColumn("has_names", has_names), "row").select(
+        "own", F.flatten(F.transform("pieces", renewed)).alias("pieces"))
+    text = F.array_join(F.transform("pieces", lambda x: F.coalesce(x.new, x.old)), "")
+    return clean.unionByName(replaced.select(
         *(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
-        F.size("new").alias("n_replaced"))
-    return clean.unionByName(replaced)
+        F.size(F.filter("pieces", lambda x: x.new.isNotNull())).alias("n_replaced")))

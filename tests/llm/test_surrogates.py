@@ -61,6 +61,32 @@ def test_blank_fields_stay_and_full_forms_grow(spark):
     assert all(re.fullmatch(r"[a-z]*\d@-\.example", text) for text in got[3:])
 
 
+def test_whole_names_and_their_repeats(spark):
+    texts = ["Mr. John Paul Smith and Mrs. Smith-Jones met Mr. O'Neill. Smith's friend John left with Jones and O'Neill.",
+             "Dr. John Paul Smith, Prof. Dr. Weber, Herr J. von Weber", "Smith and John, without a title"]
+    got = replaced(spark, texts=texts)
+    names = re.fullmatch(r"Mr\. (\w+rik) (\w+rik) (\w+berg) and Mrs\. (\w+)-(\w+berg) met Mr\. O'(\w+berg)\. "
+                         r"(\w+)'s friend (\w+) left with (\w+) and O'(\w+)\.", got[0].text).groups()
+    john, paul, smith, _, jones, neill = names[:6]
+    assert names[3:] == (smith, jones, neill, smith, john, jones, neill)
+    assert len({john, paul, smith, jones, neill, "John", "Paul", "Smith", "Jones", "Neill"}) == 10
+    other = re.fullmatch(rf"Dr\. {john} {paul} {smith}, Prof\. Dr\. (\w+berg), Herr ([A-Z])\. von (\w+)", got[1].text)
+    assert other[1] == other[3] and other[2] != "J"
+    assert got[2].text == texts[2]
+    assert [got[i].n_replaced for i in range(3)] == [7, 3, 0]
+
+
+def test_national_phone_numbers(spark):
+    # Made-up numbers in French, German, American and Spanish spelling, then what is no phone number.
+    phones = ["06 12 34 56 78", "06.12.34.56.78", "030 1234567", "0171/1234567", "503 555 8963", "612 345 678",
+              "91 234 56 78", "+33 6 12 34 56 78", "+49 (0)30 1234567"]
+    others = ["01.02.2024 15:30", "2024-01-02 10 20", "1 234 567", "0.1234567"]
+    got = [r.text for _, r in sorted(replaced(spark, texts=[f"Tel. {p}, ok" for p in phones] + others).items())]
+    for phone, text in zip(phones, got):
+        assert phone not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Tel. {phone}, ok")
+    assert got[len(phones):] == others
+
+
 def test_no_rows_and_no_python(spark, sf):
     data = spark.createDataFrame([], "doc_id bigint, text string")
     assert surrogates.replace_personal_data(data, "k").collect() == []
