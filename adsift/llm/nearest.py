@@ -4,7 +4,8 @@ Each hash table turns all vectors by a pseudo-random rotation (three rounds of
 sign flips and a fast Hadamard transform) and files a vector under the signed
 axis that it then lies closest to (Andoni et al., 2015).  A query looks into the
 buckets of its `probes` closest axes in every table, and ranks what it finds there
-by exact distance on the original vectors.
+by exact distance on the original vectors.  A query that finds too few rows there looks into
+every bucket of one table, which holds each vector once.
 
 The tables go by direction, so they suit vectors of similar length.
 """
@@ -95,11 +96,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 8
     parts = stored(filed.groupBy("slot").agg(
         F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("parts")), "bucket-parts")
     filed = filed.join(parts, "slot").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    probing = _filed(asked, tables, probes).join(
-        parts.select(F.col("slot").alias("slot"), F.sequence(F.lit(0), F.col("parts") - 1).alias("all")),
-        "slot").select("slot", "id", "vector", F.explode("all").alias("part"))
-    found = probing.groupBy("slot", "part").cogroup(filed.groupBy("slot", "part")).applyInPandas(
-        lambda q, r: _closest(q, r, k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)) \
-        .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def search(probing: DataFrame, filed: DataFrame) -> DataFrame:
+        probing = probing.join(
+            parts.select(F.col("slot").alias("slot"), F.sequence(F.lit(0), F.col("parts") - 1).alias("all")),
+            "slot").select("slot", "id", "vector", F.explode("all").alias("part"))
+        found = probing.groupBy("slot", "part").cogroup(filed.groupBy("slot", "part")).applyInPandas(
+            lambda q, r: _closest(q, r, k), "query_id bigint, vec_id bigint, score double")
+        return found.distinct().withColumn("rank", F.row_number().over(order)) \
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    near = stored(search(_filed(asked, tables, probes), filed), "nearest-rows")
+    full = near.where(F.col("rank") == k).select("query_id")
+    short = stored(asked.join(full, F.col("id") == F.col("query_id"), "left_anti"), "short-queries")
+    if short.isEmpty():
+        return near
+    in_first_table = F.col("slot") < 4 * F.size("vector")
+    everywhere = short.crossJoin(parts.select("slot")).where(in_first_table)
+    return near.join(full, "query_id", "left_semi").unionByName(search(everywhere, filed.where(in_first_table)))

@@ -35,6 +35,18 @@ def test_few_and_no_candidates(spark):
     assert nearest.nearest(data.limit(0), data.limit(0)).collect() == []
 
 
+def test_all_candidates_are_found_where_buckets_hold_too_few(spark):
+    rng = np.random.default_rng(3)
+    few = rng.normal(size=(9, 64))
+    cluster = np.concatenate([-few[:1], few[:1] + 0.01 * rng.normal(size=(300, 64))])
+    for points, asked in ((few, range(9)), (cluster, [0, 1])):
+        data = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+        got = nearest.nearest(data, data.where(data.vec_id.isin(*asked))).orderBy("query_id", "rank").collect()
+        want = {q: brute_force(np.arange(len(points)), points, q) for q in asked}
+        assert [(r.query_id, r.rank, r.vec_id) for r in got] == [
+            (q, rank, v) for q in asked for rank, (v, _) in enumerate(want[q], 1)]
+
+
 def test_recall_on_all_embeddings(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").collect()
     ids, points = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
