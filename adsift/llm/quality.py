@@ -9,7 +9,8 @@ model has not seen.
 
 N-grams run over words and over word shapes (`Ab,` for `Hello,`), where a word
 equal to the one before has a shape of its own.  Shapes carry layout, shouting,
-symbol noise and endless repetition to words never seen before.
+symbol noise and endless repetition to words never seen before.  Long words, such as whole
+texts in scripts without spaces, are cut into pieces that count as words.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 from adsift.llm.words import WordHashes, joined, ngram_hashes
 
 FEATURE_BITS = 20
+LONGEST_WORD = 64
 _REPEATED = np.uint64(1)
 
 
 def _shape(word: str) -> str:
     """Runs of capitals, other letters and digits as one sign each; the rest as it is."""
     signs = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
-                    for c in word[:64])
+                    for c in word)
     return re.sub(r"(.)\1+", r"\1", signs)
 
 
@@ -41,6 +43,8 @@ _WORDS, _SHAPES = WordHashes(), WordHashes(_shape)
 def ngram_set(text: str) -> np.ndarray:
     """The distinct n-grams of a whole text, as numbers of `FEATURE_BITS` bits."""
     words = text.split()
+    if max(map(len, words), default=0) > LONGEST_WORD:
+        words = [word[i:i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
     hashes, shapes = _WORDS.of(words), _SHAPES.of(words)
     shapes[1:][hashes[1:] == hashes[:-1]] = _REPEATED
     grams = [ngram_hashes(hashes, 1), ngram_hashes(hashes, 2),

@@ -40,6 +40,12 @@ def test_repetition_has_a_shape_of_its_own():
     assert len(np.setdiff1d(often, once)) > 0
 
 
+def test_long_words_count_to_their_end():
+    start, rest = "river" * 12 + "rive", "?!" * 32 + "0x" * 20
+    assert len(start) == 64
+    assert quality.ngram_set(start + rest).tolist() == quality.ngram_set(f"{start} {rest[:64]} {rest[64:]}").tolist()
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     rows = queries.quality_scores(spark, f"{data_root}/sf0.1").join(
         spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").where("held_out").collect()
