@@ -9,6 +9,8 @@ all, and no pairs within a key are formed.
 One edit leaves the first or the last half of a line as it is.  Only lines that
 share a half with another line file variants, which spares nearly all lines the
 work and loses none.
+
+Lines one word below the shortest that may go take part only as earlier partners.
 """
 
 from __future__ import annotations
@@ -57,10 +59,14 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
         | (after(a, place + 1) == after(b, place)) | (after(a, place) == after(b, place + 1))
 
 
-def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """`h1, h2` of the distinct lines that are one word edit away from an earlier one."""
-    halves = distinct.select(*_ID, F.explode(F.array_distinct("halves")).alias("key"))
-    shared = stored(halves.groupBy("key").count().where("count > 1").select("key"), "shared-halves")
+def _near_copies(distinct: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+    """`h1, h2` of the distinct lines of `min_words` words or more that are one word edit away
+    from an earlier one."""
+    # Shorter lines have only one pair of halves; what only they share needs no look.
+    halves = distinct.select(*_ID, (F.size("halves") > 2).alias("long"), F.explode(F.array_distinct("halves")).alias("key"))
+    shared = stored(halves.groupBy("key").agg(F.count("*").alias("n"), F.max("long").alias("long"))
+                    .where("n > 1 and long").select("key"), "shared-halves")
+    halves = halves.drop("long")
     wanted = stored(_likely(halves, "key", shared).where("likely").join(shared, "key").select(*_ID).distinct().join(distinct, _ID)
                     .select(*_ID, "at"), "similar-lines")
     texts = _likely(lines, "h1", wanted).where("likely").drop("likely").join(wanted, [*_ID, "at"])
@@ -74,7 +80,8 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), count - F.col("size")))
     opened = lines.select(*_ID, "at", "w", F.explode(gaps).alias("gap"))
     rest = F.concat(F.slice("w", 1, F.col("gap")), F.slice("w", F.col("gap") + 2, F.size("w")))
-    keys = F.array(F.xxhash64("gap", "w"), F.when(F.col("gap") < F.size("w"), F.xxhash64("gap", rest)))
+    keys = F.array(F.xxhash64("gap", "w"), F.when(
+        (F.col("gap") < F.size("w")) & (F.size("w") >= min_words), F.xxhash64("gap", rest)))
     variants = opened.select(*_ID, "at", F.explode(keys).alias("variant")).where("variant is not null")
     repeated = stored(variants.groupBy("variant").count().where("count > 1").select("variant"), "repeated-variants")
     variants = _likely(variants, "variant", repeated).where("likely").drop("likely")
@@ -86,7 +93,7 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     texts = lines.select(*_ID, "at", "w").distinct()
     return pairs.join(texts.drop("at"), _ID).join(
         texts.select(F.col("at").alias("earliest"), F.col("w").alias("v")), "earliest") \
-        .where(_one_edit_apart(F.col("w"), F.col("v"))).select(*_ID).distinct()
+        .where((F.size("w") >= min_words) & _one_edit_apart(F.col("w"), F.col("v"))).select(*_ID).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
@@ -110,10 +117,12 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
         F.struct("doc_id", "pos").alias("at"), plain.alias("line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     lines = lines.withColumn("words", spaces + 1)
-    halves = F.when(F.col("words") >= max(min_words, 4), F.array(*(h.key for h in _halves("line", "words"))))
+    least = max(min_words, 4)
+    keys = [h.key for h in _halves("line", "words")]
+    halves = F.when(F.col("words") >= least, F.array(*keys)).when(F.col("words") == least - 1, F.array(*keys[:2]))
     distinct = stored(lines.groupBy(*_ID).agg(F.min(F.struct("at", halves.alias("halves"))).alias("first"))
                       .select(*_ID, "first.*"), "distinct-lines")
-    kept = distinct.join(_near_copies(distinct, lines), _ID, "left_anti").groupBy(
+    kept = distinct.join(_near_copies(distinct, lines, least), _ID, "left_anti").groupBy(
         F.col("at.doc_id").alias("id")).agg(F.collect_set("at.pos").alias("kept"))
     # Only documents that lose lines are moved to meet their list of lines to keep.
     total = F.coalesce(F.size(split), F.lit(0))

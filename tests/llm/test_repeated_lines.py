@@ -32,8 +32,7 @@ def brute_force(rows, min_words=8):
     for doc, line in lines:
         plain = line.rstrip("\n")
         words = plain.count(" ") + 1
-        if any(plain == f or words >= min_words and f.count(" ") + 1 >= min_words and one_edit_apart(plain, f)
-               for f in firsts):
+        if any(plain == f or words >= min_words and one_edit_apart(plain, f) for f in firsts):
             firsts.append(plain)
             continue
         firsts.append(plain)
@@ -71,6 +70,13 @@ def test_kept_lines_match_brute_force(spark):
     assert {r.doc_id: r.text for r in got} == brute_force(rows)
 
 
+def test_earlier_line_may_be_one_word_shorter(spark):
+    rows = [(1, "a b c d e f g"), (2, "a b c d X e f g"), (3, "a b c d e f Y"), (4, "h i j k l m n o"), (5, "h i j k l m n")]
+    data = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(data).collect()}
+    assert got == dict(rows) | {2: ""}
+
+
 def test_rows_without_id_and_no_rows(spark):
     data = spark.createDataFrame([(None, "a\na"), (None, "a\na")], "doc_id bigint, text string")
     assert [r.text for r in repeated_lines.drop_repeated_lines(data).collect()] == ["a\na"] * 2
