@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 KNOWN_WORDS = 800_000
@@ -49,7 +50,11 @@ class SubwordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: str | None):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        # As many threads as Spark gives a task cores; the library reads both when it first encodes.
+        task = TaskContext.get()
+        threads = task.cpus() if task else 1
+        os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
+        os.environ["RAYON_NUM_THREADS"] = str(threads)
         self._kind, self._tokenizer = kind, tokenizer
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}

@@ -1,10 +1,12 @@
 import os
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import sentencepiece
+from tokenizers import Tokenizer, models
 
-from adsift.llm import pieces, queries
+from adsift.llm import pieces, queries, subwords
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -20,6 +22,15 @@ def test_ids_equal_those_of_the_model_on_odd_texts():
         assert pieces.decode(got, MODEL) == text.replace("▁", " ")
 
 
+def test_a_task_encodes_with_its_cores(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    monkeypatch.setenv("RAYON_NUM_THREADS", "1")
+    for cores, parallel in ((3, "true"), (1, "false")):
+        monkeypatch.setattr(subwords.TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: cores))
+        subwords.SubwordEncoder(Tokenizer(models.BPE()), None)
+        assert (os.environ["TOKENIZERS_PARALLELISM"], os.environ["RAYON_NUM_THREADS"]) == (parallel, str(cores))
+
+
 def test_null_texts_clashing_columns_and_no_rows(spark):
     data = spark.createDataFrame([(1, None, "x"), (None, "a b", "y")], "doc_id bigint, text string, ids string")
     got = {r.doc_id: (r.n_tokens, r.verified, r.restored) for r in pieces.encode_documents(data, MODEL).collect()}
