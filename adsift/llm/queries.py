@@ -6,11 +6,12 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.llm import (language_model, nearest, packing, pieces, quality, repeated_lines,
-                        surrogates, text_groups, token_files, vector_groups)
+                        surrogates, target_sampling, text_groups, token_files, vector_groups,
+                        web_archives)
 from adsift.session import work_dir
 from adsift.sources.tables import table
 
@@ -93,3 +94,23 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get("spark.adsift.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(table(spark, data_dir, "documents"), key).select(
         "doc_id", "text", "n_replaced")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a twentieth of all documents, in proportion to their likeness to the benchmark."""
+    return target_sampling.draw_like_target(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as web archives and returns, from the files read back, each page's
+    size, digest and place of its payload."""
+    path = work_dir(spark, "web-archives")
+    pages = table(spark, data_dir, "pages")
+    web_archives.write_archives(pages.select("page_id", "url", F.col("html").cast("binary").alias("payload")), path)
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, r"^urn:page:(-?\d+)$", 1).try_cast("bigint")
+
+    return web_archives.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "problem")
