@@ -29,7 +29,7 @@ from adsift.session import stored
 BLOCK_TOKENS = 1_500_000
 KEYS_PER_GROUP = 1_500_000
 _END = np.uint64(0)  # ends every text, and is the word before its first
-_HASHES = WordHashes()  # of which 56 bits are used
+_HASHES = WordHashes("language model")  # of which 56 bits are used
 # The learning table: powers of two of a context's count, and eighths of a power of
 # two of the ratio between the pair's and the single word's probability.
 _LEVELS, _STEPS, _STEP_ZERO = 48, 1024, 512

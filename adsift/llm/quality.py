@@ -37,7 +37,7 @@ def _shape(word: str) -> str:
     return re.sub(r"(.)\1+", r"\1", signs)
 
 
-_WORDS, _SHAPES = WordHashes(), WordHashes(_shape)
+_WORDS, _SHAPES = WordHashes("quality"), WordHashes("quality", _shape)
 
 
 def ngram_set(text: str) -> np.ndarray:

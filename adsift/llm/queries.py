@@ -36,7 +36,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(table(spark, data_dir, "documents"),
                                   vocabulary_path("byte_bpe_50k.json"), end_id=0, capacity=2048)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(digests, 2048).withColumn("length", F.col("length").cast("int"))
+    return packing.pack(digests, 2048).withColumn("length", F.col("length").cast("bigint"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 800_000
+from adsift.llm.words import WordCache
+
+CACHE_BYTES = 160_000_000
 # Texts in which white space is more than single spaces and line feeds between
 # words are encoded in one go; so are those that use the marks set below.
 _UNUSUAL = ("[\x01\t\v\f\r\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u2581\u3000]"
@@ -57,7 +59,7 @@ class SubwordEncoder:
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         self._kind, self._tokenizer = kind, tokenizer
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._known = WordCache("subwords", CACHE_BYTES)
 
     @classmethod
     def from_file(cls, path: str) -> SubwordEncoder:
@@ -104,10 +106,10 @@ class SubwordEncoder:
         split = pc.split_pattern(marked, " ")
         words = split.flatten().dictionary_encode()  # much faster than Python's own split
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
+        self._known.claim()
         if new := [w for w in distinct if w not in self._known]:
             self._learn(new)
+            self._known.size += 3 * sum(map(len, new)) + 180 * len(new)  # with the objects that hold word and ids
         ids = list(map(self._known.__getitem__, distinct))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes

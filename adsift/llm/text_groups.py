@@ -30,7 +30,7 @@ from adsift.session import stored
 BANDS, BAND_ROWS = 16, 4  # finds 0.9998 of pairs at similarity 0.8, more above
 STEP = 8
 BLOCK_ROWS = 1000
-_HASHES = WordHashes()
+_HASHES = WordHashes("text groups")
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (2, BANDS * BAND_ROWS), np.uint64) | np.uint64(1)
 
 

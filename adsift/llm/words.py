@@ -1,4 +1,4 @@
-"""Word hashes for numpy: each distinct word is hashed once per task, the rest looked up."""
+"""Word hashes for numpy: each distinct word is hashed once, the rest looked up."""
 
 from __future__ import annotations
 
@@ -7,24 +7,53 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import xxhash
 
-KNOWN_WORDS = 500_000
 
+class WordCache(dict):
+    """What a Python worker knows of words, up to about `limit` bytes.
 
-class WordHashes(dict):
-    """Maps words (text or bytes) to 64-bit hashes of `kind(word)`, remembering a bounded
-    number of them."""
+    A worker outlives its tasks and may go on to serve other operators.  So all caches that
+    are filled belong to one `owner`: using another owner's cache empties them.
+    """
 
-    def __init__(self, kind: Callable = lambda word: word):
+    _filled: list[WordCache] = []
+
+    def __init__(self, owner: str, limit: int = 64_000_000):
         super().__init__()
+        self.owner, self.limit, self.size = owner, limit, 0
+
+    def claim(self) -> None:
+        """To be called before each use."""
+        filled = WordCache._filled
+        if filled and filled[0].owner != self.owner:
+            for cache in filled:
+                cache.clear()
+            filled.clear()
+        if not any(cache is self for cache in filled):
+            filled.append(self)
+        if self.size > self.limit:
+            self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
+
+class WordHashes(WordCache):
+    """Maps words (text or bytes) to 64-bit hashes of `kind(word)`."""
+
+    def __init__(self, owner: str, kind: Callable = lambda word: word):
+        super().__init__(owner)
         self._kind = kind
 
     def __missing__(self, word) -> int:
-        if len(self) >= KNOWN_WORDS:
+        if self.size > self.limit:
             self.clear()
+        self.size += len(word) + 140  # with the objects that hold word and hash
         value = self[word] = xxhash.xxh3_64_intdigest(self._kind(word))
         return value
 
     def of(self, words: list) -> np.ndarray:
+        self.claim()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
