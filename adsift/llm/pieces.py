@@ -73,8 +73,8 @@ class PieceModel:
                  for cut in range(1, len(p)) if p[:cut] in ids and p[cut:] in ids]
         return [(left, right) for *_, left, right in sorted(found)]
 
-    def tokenizer(self) -> Tokenizer:
-        """A tokenizer without the space before the text, which the encoder adds."""
+    def tokenizer(self, prefix: bool) -> Tokenizer:
+        """A tokenizer that puts the model's space before the text only if told to."""
         unknown = self.types.index(UNKNOWN)
         if self.kind == BYTE_PAIR:
             model = models.BPE({p: i for i, p in enumerate(self.pieces)}, self._merges(), fuse_unk=True,
@@ -85,7 +85,9 @@ class PieceModel:
             raise ValueError(f"model type {self.kind} is neither unigram nor byte-pair")
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.single_spaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip(left=False)]
+            steps += [normalizers.Replace(Regex(r"\A +| +\z| +(?= )"), "")]
+        if prefix and self.prefix_space:
+            steps += [normalizers.Prepend(" ")]
         out = Tokenizer(model)
         out.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
         if self.cuts_at_spaces():
@@ -99,9 +101,10 @@ class PieceModel:
         return not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
 
     def encoder(self) -> SubwordEncoder:
-        plain = self.prefix_space and not self.charsmap and self.cuts_at_spaces() and not any(
+        plain = self.kind == BYTE_PAIR and self.prefix_space and not self.charsmap and not self.single_spaces \
+            and self.cuts_at_spaces() and not any(
             "\n" in piece or kind == USER_DEFINED for piece, kind in zip(self.pieces, self.types))
-        return SubwordEncoder(self.tokenizer(), "prefixed" if plain else None)
+        return SubwordEncoder(self.tokenizer(prefix=not plain), "prefixed" if plain else None)
 
     def texts(self) -> list[bytes]:
         """What each id adds to a decoded text."""
@@ -131,7 +134,8 @@ def encode_documents(documents: DataFrame, path: str) -> DataFrame:
     """Encodes every whole `text` with the SentencePiece model at `path`.
 
     Returns `doc_id`, `n_tokens`, `ids` (little-endian unsigned 32-bit integers), `verified`
-    (whether SentencePiece gives the same ids) and `restored` (whether decoding gives the
+    (whether SentencePiece gives the same ids; a unigram model may have two cuts of equal
+    score, such as `e` and `ee` in either order) and `restored` (whether decoding gives the
     text back).  A null text counts as empty and has no ids.
     """
     def run(batches):

@@ -3,7 +3,9 @@ import random
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models
 
 from adsift.llm import pieces, queries, subwords
@@ -38,12 +40,40 @@ def test_null_texts_clashing_columns_and_no_rows(spark):
     assert pieces.encode_documents(data.limit(0), MODEL).collect() == []
 
 
-def test_unigram_models_are_set_up_from_their_scores():
-    model = pieces.PieceModel(MODEL)
-    model.kind, model.byte_fallback = pieces.UNIGRAM, False
-    model.pieces, model.types = ["<unk>", "▁", "a", "b", "ab", "▁ab"], [2, 1, 1, 1, 1, 1]
-    model.scores = [0.0, -1.0, -2.0, -2.0, -3.0, -9.0]
-    assert model.tokenizer().encode(" ab").tokens == ["▁", "ab"]
+def unigram_model(path, rule, byte_fallback, own=()):
+    """A model file with made-up pieces: letters, syllables and words with and without a space."""
+    rng = random.Random(3)
+    normaliser = sentencepiece.SentencePieceNormalizer(rule_name=rule)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.ParseFromString(normaliser.serialized_model_proto())
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = pieces.UNIGRAM, byte_fallback
+    found = {c: 1 for c in "abcdeé語1½\n▁."}
+    while len(found) < 400:
+        found[rng.choice(["", "▁"]) + "".join(rng.choice("abcdeé語") for _ in range(rng.randint(1, 4)))] = 1
+    for piece, kind in [("<unk>", pieces.UNKNOWN), ("<s>", pieces.CONTROL), *((p, pieces.USER_DEFINED) for p in own)]:
+        model.pieces.add(piece=piece, score=0, type=kind)
+    for i in range(256 * byte_fallback):
+        model.pieces.add(piece=f"<0x{i:02X}>", score=0, type=pieces.BYTE)
+    for piece in found:
+        model.pieces.add(piece=piece, score=-rng.uniform(2, 12), type=pieces.NORMAL)
+    with open(path, "wb") as f:
+        f.write(model.SerializeToString())
+
+
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "identity"])
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_unigram_models_give_the_ids_of_sentencepiece(scratch, rule, byte_fallback):
+    unigram_model(f"{scratch}/unigram.model", rule, byte_fallback)
+    rng = random.Random(4)
+    texts = ["", " ", "  ", "\n", " a", "a ", "a\n", "\n a  b\n\n", "ﬁ ½ Ａ", "zzz q"]
+    texts += ["".join(rng.choice("abcdeé語1½   \nzＡ.\t😀") for _ in range(rng.randint(1, 60))) for _ in range(3000)]
+    want = sentencepiece.SentencePieceProcessor(model_file=f"{scratch}/unigram.model").encode(texts)
+    exact = 0
+    for text, got, ids in zip(texts, pieces.encode(pa.array(texts), f"{scratch}/unigram.model"), want):
+        exact += got.tolist() == ids
+        # `eee` may be cut into `e` and `ee` in either order: both have the same score.
+        assert sorted(got.tolist()) == sorted(ids), repr(text)
+    assert exact > 0.98 * len(texts)
 
 
 def test_all_documents(spark, sf):
