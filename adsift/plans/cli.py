@@ -9,6 +9,7 @@ count printed.
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 from collections.abc import Callable
 
@@ -19,6 +20,15 @@ from adsift.session import build_session
 Job = Callable[..., DataFrame]
 
 
+def writing(query: Job) -> Job:
+    """The job that writes a query's result to its output folder, which must be new."""
+    @functools.wraps(query)
+    def job(spark: SparkSession, input_dir: str, output: str, **options) -> DataFrame:
+        query(spark, input_dir, **options).write.mode("errorifexists").parquet(output)
+        return spark.read.parquet(output)
+    return job
+
+
 def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str = "") -> None:
     parser = argparse.ArgumentParser(prog=f"python -m {module}")
     parser.add_argument("job", choices=sorted(jobs))
@@ -32,9 +42,14 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("--jdbc-driver", help="class name of the database driver")
     parser.add_argument("--wanted", help="tags that an audience must have, separated by commas")
     parser.add_argument("--unwanted", help="tags that an audience must not have")
+    parser.add_argument("--advertiser", type=int, help="advertiser whose clicks count; all by default")
+    parser.add_argument("--least-support", type=float, help="least share of users that must have both tags")
+    parser.add_argument("--reach-days", type=int, help="number of days over which people are counted")
+    parser.add_argument("--day", help="day of the new events, yyyy-MM-dd")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
-    options = {"store_dir": args.store, "jdbc_url": args.jdbc_url, "table": args.jdbc_table,
+    options = {"store_dir": args.store, "advertiser": args.advertiser, "least_support": args.least_support,
+               "reach_days": args.reach_days, "day": args.day, "jdbc_url": args.jdbc_url, "table": args.jdbc_table,
                "jdbc_properties": {"driver": args.jdbc_driver} if args.jdbc_driver else None,
                "days": (args.from_day, args.to_day) if args.from_day or args.to_day else None}
     options |= {name: tuple(filter(None, tags.split(","))) for name, tags in
