@@ -98,3 +98,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 def link_device_ids(events: DataFrame) -> DataFrame:
     nodes, edges = star_edges(events)
     return connected_components(nodes, edges)
+
+
+def changed_groups(groups: DataFrame, new_events: DataFrame) -> DataFrame:
+    """What new events change in stored `groups` (`device_id`, `group_id`): every device id that
+    is new or moves, as `device_id, old_group_id, group_id` (old: null for a new id).
+
+    Ids of an event link the groups that they belong to already, so only groups met by new events
+    take part, each as a single node; the old events are not needed.
+    """
+    nodes, edges = star_edges(new_events)
+    # Checkpointed, so that the joins are between plain shuffles and a hub's edges can be split.
+    known = nodes.join(groups, "device_id", "left").checkpoint()
+    group = known.select("device_id", F.coalesce("group_id", "device_id").alias("at"))
+    links = edges.join(group.withColumnsRenamed({"device_id": "src", "at": "from"}), "src") \
+        .join(group.withColumnsRenamed({"device_id": "dst", "at": "to"}), "dst")
+    roots = component_roots(links.select(F.col("from").alias("src"), F.col("to").alias("dst")).distinct())
+    moved = groups.withColumnRenamed("group_id", "old_group_id").join(
+        roots.withColumnsRenamed({"node": "old_group_id", "root": "group_id"}), "old_group_id")
+    added = known.where("group_id is null").select("device_id").join(
+        roots.withColumnRenamed("node", "device_id"), "device_id", "left").select(
+        "device_id", F.lit(None).cast("string").alias("old_group_id"), F.coalesce("root", "device_id").alias("group_id"))
+    return moved.select(*added.columns).unionByName(added)

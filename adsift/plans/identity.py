@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adsift.functions.times import calendar_day
 from adsift.operators import identity
 from adsift.operators import profiles as po
+from adsift.operators.store import upsert
 from adsift.plans.profiles import USER_TAG_COUNTS_SQL, user_tag_counts
 from adsift.session import stored, work_dir
 from adsift.sources import sinks, tables
@@ -51,6 +53,26 @@ def export_audience(spark: SparkSession, data_dir: str, output: str | None = Non
     return spark.read.parquet(output)
 
 
+def update_identity_groups(spark: SparkSession, data_dir: str, output: str | None = None,
+                           store_dir: str | None = None, day: str | None = None) -> DataFrame:
+    """Adds the events of one day, by default the last one, to the stored identity groups; writes
+    the updated groups to the new folder `output` and returns every device id whose group changed.
+
+    `store_dir` holds the groups stored so far; then only the day's events are read.  Without
+    it, they are first built from all other events.
+    """
+    events = tables.events(spark, data_dir)
+    if day is None:
+        day = str(events.agg(F.max(calendar_day())).first()[0])
+    is_new = F.coalesce(F.substring("requestdate", 1, 10) == day, F.lit(False))
+    groups = spark.read.parquet(store_dir) if store_dir else stored(
+        identity.link_device_ids(events.where(~is_new)), "identity_groups")
+    changes = stored(identity.changed_groups(groups, tables.events(spark, data_dir, (day, day))), "changed_groups")
+    upsert(groups, changes.select("device_id", "group_id"), ["device_id"]).write.mode("errorifexists").parquet(
+        output or work_dir(spark, "identity_groups"))
+    return changes
+
+
 # ------------------------------------------------------------ DuckDB SQL
 
 _IDS = ", ".join(["imei", "mac", "idfa", "openudid", "androidid", "imeimd5", "macmd5", "idfamd5",
@@ -86,7 +108,8 @@ def main(argv: list[str] | None = None) -> None:
         return job
     run_jobs({"link_device_ids": write(link_device_ids),
               "linked_user_profiles": write(linked_user_profiles),
-              "export_audience": export_audience}, argv, __name__)
+              "export_audience": export_audience,
+              "update_identity_groups": update_identity_groups}, argv, __name__)
 
 
 if __name__ == "__main__":

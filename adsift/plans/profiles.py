@@ -33,6 +33,11 @@ def family_counts(spark: SparkSession, data_dir: str, families: list[str]) -> Da
     return to.count_tags(to.tag_rows(ev, families, dictionary, stop))
 
 
+def basic_tag_counts(events: DataFrame, dictionary: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Every basic-profile tag per user of the given events."""
+    return to.count_tags(to.tag_rows(to.qualifying(events), to.BASIC, dictionary, stopwords))
+
+
 def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_counts(spark, data_dir, ["ad_slot"])
 
@@ -77,8 +82,12 @@ def user_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes one basic profile per user as JSON lines (replacing `output`)
     and returns the profiles read back."""
-    output = output or work_dir(spark, "profiles")
-    sinks.write_json(po.nest_profiles(user_tag_counts(spark, data_dir)), output)
+    return write_profiles(user_tag_counts(spark, data_dir), output or work_dir(spark, "profiles"))
+
+
+def write_profiles(counts: DataFrame, output: str) -> DataFrame:
+    spark = counts.sparkSession
+    sinks.write_json(po.nest_profiles(counts), output)
     return spark.read.schema(PROFILE_SCHEMA).json(output)
 
 

@@ -121,12 +121,9 @@ def publish_region_counts(spark: SparkSession, data_dir: str, output: str | None
     is used.
     """
     output = output or work_dir(spark, "region_counts")
-    if jdbc_url is None:
-        jdbc_url = "jdbc:derby:memory:adsift;create=true"
-        jdbc_properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     report = ko.region_counts(tables.events(spark, data_dir)).persist()
     try:
-        sinks.write_jdbc(report, jdbc_url, table, jdbc_properties)
+        sinks.publish_jdbc(report, table, jdbc_url, jdbc_properties)
         sinks.write_json(report, output)
     finally:
         report.unpersist()

@@ -50,9 +50,12 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
 def lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Raw lines of a folder's table `name`: `<name>.parquet`, else text in `<name>.txt`
     (a file or a folder of files, compressed or not)."""
+    return read_lines_table(spark, lines_path(spark, data_dir, name))
+
+
+def lines_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
-    return read_lines_table(spark, path if path_exists(spark, path) else os.path.join(
-        data_dir, f"{name}.txt"))
+    return path if path_exists(spark, path) else os.path.join(data_dir, f"{name}.txt")
 
 
 def events(spark: SparkSession, data_dir: str,

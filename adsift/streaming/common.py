@@ -57,14 +57,17 @@ class ChangeLog:
         so is its state committed."""
         rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
 
+    def changes(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The rows of all batches, with the number of their batch."""
+        schema = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The current table: per key, the row with the greatest order
         columns, then the latest batch."""
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        changes = spark.read.schema(
-            T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        ).parquet(self.path)
+        changes = self.changes(spark, schema)
         rest = [f.name for f in schema.fields if f.name not in self.keys]
         rank = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COLUMN))
         best = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))

@@ -1,4 +1,4 @@
-"""Continuous versions of the KPI reports, tag counts, cell store and shop log.
+"""Continuous versions of the KPI reports, tag counts, cell store and shop log, and frequency caps.
 
 Each job reads its input folder as a file stream, keeps progress (and for
 aggregations, state) in a checkpoint folder, and can be stopped and started
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adsift.functions import kpi as kf
-from adsift.operators import lookup, redact, store
+from adsift.operators import caps, lookup, redact, store
 from adsift.operators import tags as to
 from adsift.operators.kpi import REGION_KEYS
-from adsift.plans.lookups import app_dictionary, stopword_set
+from adsift.plans.clicks import EXACT_TIME_SQL
+from adsift.plans.lookups import USER_ID_SQL, app_dictionary, stopword_set
 from adsift.plans.shop import SHOP_EVENT_SCHEMA
 from adsift.schema import AD_EVENT_SCHEMA, KPI_COLUMNS
 from adsift.session import work_dir
@@ -55,6 +56,8 @@ TAG_COUNT_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
                                  T.StructField("tag", T.StringType()),
                                  T.StructField("weight", T.LongType())])
 
+CAP_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("user_id", "day", "reached_at")])
+
 
 def _aggregate_to_changelog(stream: DataFrame, sink: ChangeLog, checkpoint: str,
                             schema: T.StructType) -> DataFrame:
@@ -114,6 +117,21 @@ def run_profile_cells(spark: SparkSession, puts_path: str, sink_path: str, check
     return current.select("row_key", "family", "qualifier", "value", "put_time")
 
 
+def run_frequency_caps(spark: SparkSession, events_path: str, sink_path: str, checkpoint: str,
+                       limit: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Users who have seen `limit` ads on a day, with the time at which they reached it.
+
+    Each micro-batch leaves its first `limit` impressions per user and day in the change log,
+    and those decide over all batches.  So late events of any age still count, no state is held
+    between batches, and a replayed batch counts once.  A sink belongs to one limit.
+    """
+    ev = stream_files(spark, events_path, AD_EVENT_SCHEMA, "parquet", max_files_per_trigger)
+    sink = ChangeLog(sink_path, ["user_id", "day"])
+    run_available(caps.impressions(ev), checkpoint,
+                  lambda batch, batch_id: sink.write_batch(caps.first_of_day(batch, limit), batch_id), "append")
+    return caps.limit_reached(sink.changes(spark, CAP_SCHEMA), limit).select(*CAP_SCHEMA.fieldNames())
+
+
 def run_clean_shop_log(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
                        fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Redacts shop log lines as files arrive, appending JSON lines to `output`.
@@ -159,11 +177,27 @@ def stream_profile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_profile_cells(spark, tables.table_path(data_dir, "tag_cell_puts"), sink, ck)
 
 
+def stream_frequency_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ck = _dirs(spark, "stream_frequency_caps")
+    return run_frequency_caps(spark, tables.table_path(data_dir, "ad_events"), sink, ck)
+
+
 def stream_clean_shop_log(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ck = _dirs(spark, "stream_clean_shop_log")
     return run_clean_shop_log(spark, tables.table_path(data_dir, "shop_log_lines"), sink, ck)
 
 
+# ------------------------------------------------------------ DuckDB SQL
+
+FREQUENCY_CAPS_SQL = f"""
+WITH i AS (SELECT {USER_ID_SQL} AS user_id, {EXACT_TIME_SQL} AS reached_at FROM ad_events e
+           WHERE requestmode = 2 AND iseffective = 1),
+n AS (SELECT user_id, substr(reached_at, 1, 10) AS day, reached_at, row_number() OVER (
+        PARTITION BY user_id, substr(reached_at, 1, 10) ORDER BY reached_at) AS n
+      FROM i WHERE user_id IS NOT NULL AND reached_at IS NOT NULL)
+SELECT user_id, day, reached_at FROM n WHERE n = 3"""
+
+
 def main(argv: list[str] | None = None) -> None:
     """`python -m adsift.streaming.jobs <job> --input FOLDER --output DIR
     --checkpoint DIR [--tables DIR]`; run it again to resume."""
@@ -172,13 +206,14 @@ def main(argv: list[str] | None = None) -> None:
     from adsift.session import build_session
     parser = argparse.ArgumentParser(prog="python -m adsift.streaming.jobs")
     parser.add_argument("job", choices=["region_kpis", "media_kpis", "user_tag_counts",
-                                        "profile_cells", "clean_shop_log"])
+                                        "profile_cells", "frequency_caps", "clean_shop_log"])
     parser.add_argument("--input", required=True, help="folder (or file) the stream reads")
     parser.add_argument("--output", required=True, help="sink folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
     parser.add_argument("--tables", default=None, help="folder with the dictionary and stop words")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"],
                         help="format of the shop log lines")
+    parser.add_argument("--limit", type=int, default=3, help="ads a user may see a day")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--master", default=None)
     a = parser.parse_args(argv)
@@ -194,6 +229,8 @@ def main(argv: list[str] | None = None) -> None:
                                   stopword_set(spark, a.tables), a.output, a.checkpoint, n)
     elif a.job == "profile_cells":
         out = run_profile_cells(spark, a.input, a.output, a.checkpoint, n)
+    elif a.job == "frequency_caps":
+        out = run_frequency_caps(spark, a.input, a.output, a.checkpoint, a.limit, n)
     else:
         out = run_clean_shop_log(spark, a.input, a.output, a.checkpoint, a.format, n)
     print(f"{a.job}: {out.count()} rows in {a.output}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adsift.plans import cells, media, profiles, reports, shop
 from adsift.plans.lookups import app_dictionary, stopword_set
 from adsift.streaming import jobs
-from tests.compare import spark_rows
+from tests.compare import assert_same, duck, spark_rows
 
 
 def _same(a, b):
@@ -128,3 +128,29 @@ def test_stream_survives_a_stop_before_its_last_commit(spark, sf, scratch, name)
             os.remove(os.path.join(commits, f))
     _arrive(paths, inbox, 3)
     _same(run(), batch(spark, sf))
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_frequency_caps_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(jobs.stream_frequency_caps(spark, data_dir), duck(data_dir), jobs.FREQUENCY_CAPS_SQL)
+
+
+def test_frequency_caps_resume_and_take_late_events(spark, sf, scratch):
+    """Files arrive latest events first, with stops in between."""
+    events = spark.read.parquet(f"{sf}/ad_events.parquet")
+    inbox, want = f"{scratch}/inbox", jobs.stream_frequency_caps(spark, sf)
+    os.makedirs(inbox)
+    edges = ["9", "2024-03-20", "2024-03-10 12", ""]
+    paths = []
+    for i, (end, start) in enumerate(zip(edges, edges[1:])):
+        date = F.coalesce("requestdate", F.lit(""))
+        paths.append(f"{scratch}/part-{i}")
+        events.where((date >= start) & (date < end)).coalesce(1).write.parquet(paths[-1])
+    for upto in (1, 2, 3, 3):
+        _arrive(paths, inbox, upto)
+        got = jobs.run_frequency_caps(spark, inbox, f"{scratch}/sink", f"{scratch}/ck")
+    _same(got, want)
+    higher = jobs.run_frequency_caps(spark, inbox, f"{scratch}/sink5", f"{scratch}/ck5", limit=5)
+    keys = {(r.user_id, r.day) for r in want.collect()}
+    assert {(r.user_id, r.day) for r in higher.collect()} <= keys
