@@ -51,6 +51,23 @@ def redacted_json(obj: Column, user_key: str = "u", fields: list[str] = PERSONAL
     return F.to_json(F.to_variant_object(F.transform_values(_as_map(obj), clean_user)))
 
 
+# Numbers that VARIANT may round: many digits, or an exponent of three digits or more.
+_LONG_NUMBER = r"[0-9.]{16}|[eE][+-]?[0-9]{3}"
+# All up to the next number, strings whole, and the number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARK = r"\u0001"  # as it stands in JSON text
+
+
+def redacted_exactly(text: Column, user_key: str, fields: list[str]) -> Column:
+    """`redacted_json` of the JSON object `text`, with every number spelled as it was.
+
+    Numbers pass through VARIANT as marked strings.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"\\{_MARK}$2"')
+    return F.regexp_replace(redacted_json(F.try_parse_json(marked), user_key, fields),
+                            f'"\\{_MARK}(-?[0-9][0-9.eE+-]*)"', "$1")
+
+
 def redact_lines(lines: DataFrame, user_key: str = "u",
                  fields: list[str] = PERSONAL_FIELDS, whole_tail: bool = True) -> DataFrame:
     """`(value, status)` per non-empty line; see the module docstring."""
@@ -68,6 +85,8 @@ def redact_lines(lines: DataFrame, user_key: str = "u",
     value = (F.when(status == NO_PAYLOAD, F.lit(None).cast("string"))
              .when(status.isin(BAD_JSON, BAD_USER), F.lit("{}"))
              .when(status == NO_USER, F.col("payload"))
+             .when(F.col("payload").rlike(_LONG_NUMBER) & ~F.contains("payload", F.lit(_MARK)),
+                   redacted_exactly(F.col("payload"), user_key, fields))
              .otherwise(redacted_json(F.col("v"), user_key, fields)))
     return parsed.select(value.alias("value"), status.alias("status"))
 
