@@ -48,3 +48,17 @@ def geohash(lat: Column, lon: Column, precision: int = 9) -> Column:
     code = _spread(lon_cell, lon_bits, lon_first).bitwiseOR(_spread(lat_cell, lat_bits, 1 - lon_first))
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), precision, "0")
     return F.translate(F.lower(digits), CONV_BASE32_DIGITS, GEOHASH_ALPHABET)
+
+
+def cell_centre(cell: Column) -> Column:
+    """The centre of a 9-character geohash cell as a struct `lon, lat`; NULL for other text."""
+    code = F.aggregate(F.sequence(F.lit(1), F.lit(9)), F.lit(0).cast("bigint"), lambda done, i: (
+        done * 32 + F.instr(F.lit(GEOHASH_ALPHABET), F.substring(cell, i, F.lit(1))) - 1))
+
+    def bits(offset: int, nbits: int) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.lit(nbits - 1)), F.lit(0).cast("bigint"), lambda done, i: (
+            done + F.call_function("shiftleft", F.call_function("shiftright", code, i * 2 + offset).bitwiseAND(1), i)))
+
+    centre = F.struct(((bits(0, 23) + 0.5) * (360.0 / (1 << 23)) - 180.0).alias("lon"),
+                      ((bits(1, 22) + 0.5) * (180.0 / (1 << 22)) - 90.0).alias("lat"))
+    return F.when(cell.rlike(rf"^[{GEOHASH_ALPHABET}]{{9}}\z"), centre)

@@ -45,6 +45,7 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("--advertiser", type=int, help="advertiser whose clicks count; all by default")
     parser.add_argument("--least-support", type=float, help="least share of users that must have both tags")
     parser.add_argument("--reach-days", type=int, help="number of days over which people are counted")
+    parser.add_argument("--device-ids", help="device ids to erase, separated by commas")
     parser.add_argument("--day", help="day of the new events, yyyy-MM-dd")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -53,7 +54,8 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
                "jdbc_properties": {"driver": args.jdbc_driver} if args.jdbc_driver else None,
                "days": (args.from_day, args.to_day) if args.from_day or args.to_day else None}
     options |= {name: tuple(filter(None, tags.split(","))) for name, tags in
-                (("wanted", args.wanted), ("unwanted", args.unwanted)) if tags is not None}
+                (("wanted", args.wanted), ("unwanted", args.unwanted),
+                                             ("device_ids", args.device_ids)) if tags is not None}
     extra = {name: value for name, value in options.items() if value is not None}
     if unknown := extra.keys() - inspect.signature(jobs[args.job]).parameters.keys():
         parser.error(f"{args.job} takes no such option: {', '.join(sorted(unknown))}")
