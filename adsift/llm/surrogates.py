@@ -28,12 +28,15 @@ from adsift.session import stored
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Mlle", "Señora", "Sra", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 NEUTRAL_TITLES = ("Dr", "Prof")
-LETTERS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдежзиклмнопрстуфхцчшя",
+LETTERS = {"Latin": "abcdefghijklmnopqrstuvwxyz", "Cyrillic": "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
            "Greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 SYLLABLES = {"Latin": ("ba", "den", "fi", "gor", "hal", "jo", "ka", "len", "mi", "nor", "pe", "ras", "so", "tel", "vi", "wan"),
-             "Cyrillic": ("ба", "ден", "фи", "гор", "хал", "жо", "ка", "лен", "ми", "нор", "пе", "рас", "со", "тел", "ви", "ван")}
-ENDINGS = {"female": {"Latin": "na", "Cyrillic": "на"}, "male": {"Latin": "rik", "Cyrillic": "рик"},
-           "neutral": {"Latin": "sel", "Cyrillic": "сел"}, "surname": {"Latin": "berg", "Cyrillic": "берг"}}
+             "Cyrillic": ("ба", "ден", "фи", "гор", "хал", "жо", "ка", "лен", "ми", "нор", "пе", "рас", "со", "тел", "ви", "ван"),
+             "Greek": ("βα", "δεν", "φι", "γορ", "χαλ", "ζο", "κα", "λεν", "μι", "νορ", "πε", "ρασ", "σο", "τελ", "βι", "θαν")}
+ENDINGS = {"female": {"Latin": "na", "Cyrillic": "на", "Greek": "να"},
+           "male": {"Latin": "rik", "Cyrillic": "рик", "Greek": "ρικ"},
+           "neutral": {"Latin": "sel", "Cyrillic": "сел", "Greek": "σελ"},
+           "surname": {"Latin": "berg", "Cyrillic": "берг", "Greek": "μπεργ"}}
 
 _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
 _TITLED = rf"(?<!\p{{L}})(?:(?:{_TITLES})\.? )++"
@@ -119,8 +122,8 @@ def _same_form(text: Column, keep: Column) -> Column:
     def sign(c: Column, i: Column) -> Column:
         number = F.element_at("numbers", (i + 1).cast("int"))
         new = F.when(c.between("0", "9"), (number % 10).cast("string"))
-        for letters in LETTERS.values():
-            fits = F.lit(letters).contains(F.lower(c))
+        for script, letters in LETTERS.items():
+            fits = c.rlike(rf"[\p{{L}}&&\p{{Is{script}}}]")
             letter = F.substring(F.lit(letters), (number % len(letters) + 1).cast("int"), F.lit(1))
             new = new.when(fits & (c == F.lower(c)), letter).when(fits, F.upper(letter))
         return F.when((i < keep) | (c == ""), c).otherwise(new.otherwise(
@@ -144,7 +147,6 @@ def _surrogate(attempt: int) -> Column:
     number = lambda i: F.element_at("numbers", i + 1)
     longer = max(0, attempt + 1 - SAME_LENGTH_DRAWS)
     form = F.concat("original", F.lit("0" * longer))
-    script = F.when(F.col("original").rlike(r"\p{IsCyrillic}"), "Cyrillic").otherwise("Latin")
     def name(script_name: str) -> Column:
         ending = reduce(lambda rest, kind: F.when(F.col("kind") == kind, ENDINGS[kind][script_name]).otherwise(rest),
                         ENDINGS, F.lit(""))
@@ -152,7 +154,9 @@ def _surrogate(attempt: int) -> Column:
 
     top_level = F.concat(F.lit("."), F.substring_index("original", ".", -1))
     before = F.substring(F.col("original"), F.lit(1), F.length("original") - F.length(top_level))
-    return F.when(F.col("kind").isin(*ENDINGS), F.when(script == "Cyrillic", name("Cyrillic")).otherwise(name("Latin"))) \
+    return F.when(F.col("kind").isin(*ENDINGS), reduce(
+        lambda rest, script: F.when(F.col("original").rlike(rf"\p{{Is{script}}}"), name(script)).otherwise(rest),
+        ("Cyrillic", "Greek"), name("Latin"))) \
         .when(F.col("kind") == "email", F.concat(_same_form(F.concat(F.lit("a" * longer), before), F.lit(0)), top_level)) \
         .when(F.col("kind") == "ip", F.concat_ws(".", *((number(i) % 254 + 1).cast("string") for i in range(4 + longer)))) \
         .when(F.col("kind") == "card", _with_check_digit(_same_form(form, F.lit(1)))) \
@@ -205,7 +209,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Replaces personal data in `text` by surrogates that depend on the secret `key`.
 
     Returns all rows and columns with the new text, and `n_replaced`, the number of places
-    (replaced if there).  Null and empty texts stay as they are.
+    (replaced if there).  Null and empty texts stay as they are.  Texts with personal data lose
+    the control character U+0001, which marks places on the way.
     """
     own = documents.drop("n_replaced")
     # Texts without personal data, nearly all, are not moved.
@@ -234,4 +239,4 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     text = F.array_join(F.transform("pieces", lambda x: F.coalesce(x.new, x.old)), "")
     return clean.unionByName(replaced.select(
         *(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
-        F.size(F.filter("pieces", lambda x: x.new.isNotNull())).alias("n_replaced")))
+        F.size(F.filter("pieces", lambda x: x.new != x.old)).alias("n_replaced")))

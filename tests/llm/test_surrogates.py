@@ -87,6 +87,15 @@ def test_national_phone_numbers(spark):
     assert got[len(phones):] == others
 
 
+def test_script_and_case_are_kept(spark):
+    # Made-up people.
+    texts = ["юрий.щербаков@почта.рф", "Mr. Παπαδόπουλος und Госпожа Щербакова", "ÉLODIE.Älg@b.example"]
+    got = [r.text for _, r in sorted(replaced(spark, texts=texts).items())]
+    assert re.fullmatch(r"[а-яё]{4}\.[а-яё]{8}@[а-яё]{5}\.рф", got[0]) and "щербаков" not in got[0]
+    assert re.fullmatch(r"Mr\. [Α-Ω][α-ω]+ und Госпожа [А-Я][а-я]+", got[1]) and "Παπα" not in got[1] and "Щерб" not in got[1]
+    assert re.fullmatch(r"[A-Z]{6}\.[A-Z][a-z]{2}@[a-z]\.example", got[2])
+
+
 def test_no_rows_and_no_python(spark, sf):
     data = spark.createDataFrame([], "doc_id bigint, text string")
     assert surrogates.replace_personal_data(data, "k").collect() == []
