@@ -35,10 +35,11 @@ def _halves(line: str, words: str) -> list[Column]:
 def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Adds `likely`: false only where `column`, a hash, is not among the `wanted` ones.
 
-    The wanted hashes set bits in a table of fixed size, 2 MB, which every task gets; so
-    rows are told apart where they are read, and most need not be moved.
+    The wanted hashes set bits in a table that every task gets; so rows are told apart where
+    they are read, and most need not be moved.  It has 16 bits a hash, up to 32 MB; beyond that
+    it lets more rows through, which the join that follows drops.
     """
-    value = F.pmod(column, F.lit(512 * 32768))
+    value = F.pmod(column, F.lit(32768 * min(1 + wanted.count() // 2048, 8192)))
     bits = wanted.groupBy(F.bitmap_bucket_number(value).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
     place = F.bitmap_bit_position(value)
@@ -99,7 +100,7 @@ def _near_copies(distinct: DataFrame, lines: DataFrame, min_words: int) -> DataF
 def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     """Keeps each line of `text` only where it occurs first, by `doc_id` and place.
 
-    A line of `min_words` words or more also goes if an earlier line becomes equal to it by
+    A line of `min_words` words (4 at least) or more also goes if an earlier line becomes equal to it by
     one word inserted, deleted or replaced; shorter lines must be equal.  Words are what
     stands between single spaces.  Empty lines stay with the line before them.
 
@@ -108,6 +109,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
     an id keep their text and are not compared.  Rows that repeat an id with its text count
     as one document, and all keep what it keeps.
     """
+    if min_words < 4:
+        raise ValueError("lines of fewer than 4 words are compared only as they are")
     own = documents.drop("n_lines", "n_kept")
     split = F.split("text", "\n(?=[^\n])")
     plain = F.rtrim(F.col("line"), F.lit("\n"))
@@ -117,7 +120,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
         F.struct("doc_id", "pos").alias("at"), plain.alias("line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     lines = lines.withColumn("words", spaces + 1)
-    least = max(min_words, 4)
+    least = min_words
     keys = [h.key for h in _halves("line", "words")]
     halves = F.when(F.col("words") >= least, F.array(*keys)).when(F.col("words") == least - 1, F.array(*keys[:2]))
     distinct = stored(lines.groupBy(*_ID).agg(F.min(F.struct("at", halves.alias("halves"))).alias("first"))
