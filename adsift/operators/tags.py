@@ -6,8 +6,8 @@ per (user, tag) gives the weights of a profile.
 
 The plan is one scan of the event table: all fixed families and the keyword
 pieces of an event are produced by a single `explode` of an array of
-(family, tag) pairs; stop words are removed by a size-checked broadcast
-anti-join on keyword tags only; a partial aggregate then counts (user, tag)
+(family, tag) pairs; stop words are removed by an anti-join on
+keyword tags only; a partial aggregate then counts (user, tag)
 pairs inside each task before the one shuffle, so a user who appears in a
 large share of all events costs no more than the distinct tags they carry.
 """

@@ -46,6 +46,11 @@ def daily_kpi_totals(spark: SparkSession, data_dir: str, days: Days = None) -> D
     return ko.daily_kpi_totals(tables.events(spark, data_dir, days), excluded_order_id=0)
 
 
+def kpi_rollup(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    """The region KPIs at every level, from single cities to the total."""
+    return ko.kpi_rollup(tables.events(spark, data_dir, days))
+
+
 def kpi_by_carrier(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     return ko.kpi_report(tables.events(spark, data_dir, days), ["day", "ispname"], 1)
 
@@ -184,6 +189,11 @@ _DAY = "substr(requestdate, 1, 10) AS day"
 REGION_KPI_REPORT_SQL = _kpi_sql(f"{_DAY}, provincename, cityname", 0)
 REGION_KPIS_ORDER1_SQL = _kpi_sql(f"{_DAY}, provincename, cityname", 1)
 DAILY_KPI_TOTALS_SQL = _kpi_sql(_DAY, 0)
+KPI_ROLLUP_SQL = f"""
+WITH e AS (SELECT *, {_DAY} FROM ad_events)
+SELECT CASE GROUPING(day, provincename, cityname) WHEN 0 THEN 'city' WHEN 1 THEN 'province' WHEN 3 THEN 'day'
+       ELSE 'total' END AS level, day, provincename, cityname, {_KPI_SQL.format(order=0)}
+FROM e GROUP BY ROLLUP (day, provincename, cityname)"""
 KPI_BY_CARRIER_SQL = _kpi_sql(f"{_DAY}, ispname", 1)
 KPI_BY_NETWORK_SQL = _kpi_sql(f"{_DAY}, networkmannername", 1)
 KPI_BY_OS_SQL = _kpi_sql(f"{_DAY}, client", 1)
@@ -253,6 +263,7 @@ JOBS = {
     "region_kpis_order1": _dated(region_kpis_order1),
     "daily_kpi_totals": _dated(daily_kpi_totals),
     "daily_region_counts": _writing(daily_region_counts),
+    "kpi_rollup": _dated(kpi_rollup),
     "kpi_by_carrier": _dated(kpi_by_carrier),
     "kpi_by_network": _dated(kpi_by_network),
     "kpi_by_os": _dated(kpi_by_os),
