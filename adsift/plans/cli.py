@@ -34,7 +34,7 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("--input", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder the job writes to")
-    parser.add_argument("--store", help="existing keyed store to merge into")
+    parser.add_argument("--store", help="existing store to merge into or to read from")
     parser.add_argument("--from-day", help="first day to report, yyyy-MM-dd")
     parser.add_argument("--to-day", help="last day to report, yyyy-MM-dd")
     parser.add_argument("--jdbc-url", help="database to publish to; without it, one in memory")
@@ -46,7 +46,7 @@ def run_jobs(jobs: dict[str, Job], argv: list[str] | None = None, module: str =
     parser.add_argument("--least-support", type=float, help="least share of users that must have both tags")
     parser.add_argument("--reach-days", type=int, help="number of days over which people are counted")
     parser.add_argument("--device-ids", help="device ids to erase, separated by commas")
-    parser.add_argument("--day", help="day of the new events, yyyy-MM-dd")
+    parser.add_argument("--day", help="day of the new events, or first day to predict, yyyy-MM-dd")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     options = {"store_dir": args.store, "advertiser": args.advertiser, "least_support": args.least_support,
