@@ -7,11 +7,15 @@ each micro-batch's rows under `_batch=<id>`; a batch that Spark replays
 after a failure replaces its own folder, so a replay never duplicates rows.
 Reading the sink takes, per key, the row of the latest batch (or the latest
 by an explicit order), which is the current value of every key.
+
+A sink may also take snapshots of the current table.  Readers then need the last snapshot and
+the batches since, however long the stream has run; earlier batches and snapshots may be deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +50,33 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 class ChangeLog:
     """A keyed table kept as per-batch change files."""
 
-    def __init__(self, path: str, keys: list[str], order: list[str] | None = None):
+    def __init__(self, path: str, keys: list[str], order: list[str] | None = None, snapshot_every: int = 0):
+        """With `snapshot_every`, a snapshot is taken each time so many batches have come."""
         self.path = path
         self.keys = keys
         self.order = order or []
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Stores one micro-batch in its own folder.  A batch that Spark replays
         after a failure is run and written again, over its first attempt: only
         so is its state committed."""
         rows.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+        if self.snapshot_every and batch_id and batch_id % self.snapshot_every == 0:
+            # This batch may be replayed, so only those before it, which can't be, are included.
+            self._newest(rows.sparkSession, rows.schema, before=batch_id).write.parquet(
+                os.path.join(self.path, "_snapshots", f"{batch_id}-{uuid.uuid4().hex}"))
+
+    def _last_snapshot(self, spark: SparkSession) -> tuple[int, str | None]:
+        """The first batch that the last complete snapshot leaves out, and its path."""
+        folder = os.path.join(self.path, "_snapshots")
+        if not path_exists(spark, folder):
+            return 0, None
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return max(((int(name.split("-")[0]), os.path.join(folder, name)) for name in names
+                    if path_exists(spark, os.path.join(folder, name, "_SUCCESS"))), default=(0, None))
 
     def changes(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The rows of all batches, with the number of their batch."""
@@ -64,15 +85,23 @@ class ChangeLog:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path)
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The current table: per key, the row with the greatest order
-        columns, then the latest batch."""
-        changes = self.changes(spark, schema)
-        rest = [f.name for f in schema.fields if f.name not in self.keys]
+    def _newest(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """Per key, the row with the greatest order columns, then the latest batch, with
+        the number of its batch; of the batches earlier than `before`, if given."""
+        start, snapshot = self._last_snapshot(spark)
+        rows = self.changes(spark, schema).where(F.col(BATCH_COLUMN) >= start)
+        if before is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) < before)
+        if snapshot:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(snapshot))
+        rest = [c for c in rows.columns if c not in self.keys]
         rank = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COLUMN))
-        best = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-        return best.select(*self.keys, *[F.col("_row")[c].alias(c) for c in rest]).select(
-            *schema.fieldNames())
+        best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
+        return best.select(*self.keys, *[F.col("_row")[c].alias(c) for c in rest])
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The current table: the newest row of each key."""
+        return self._newest(spark, schema).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, sink: ChangeLog, schema: T.StructType, output: str) -> DataFrame:

@@ -56,6 +56,8 @@ TAG_COUNT_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
                                  T.StructField("tag", T.StringType()),
                                  T.StructField("weight", T.LongType())])
 
+# Micro-batches from one snapshot of a sink's current table to the next.
+SNAPSHOT_EVERY = 50
 CAP_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("user_id", "day", "reached_at")])
 
 
@@ -71,7 +73,7 @@ def run_region_kpis(spark: SparkSession, events_path: str, sink_path: str, check
     ev = stream_files(spark, events_path, AD_EVENT_SCHEMA, "parquet", max_files_per_trigger)
     agg = ev.groupBy(kf.day().alias("day"), "provincename", "cityname").agg(
         *kf.kpi_aggregates(0))
-    return _aggregate_to_changelog(agg, ChangeLog(sink_path, REGION_KEYS), checkpoint,
+    return _aggregate_to_changelog(agg, ChangeLog(sink_path, REGION_KEYS, snapshot_every=SNAPSHOT_EVERY), checkpoint,
                                    REGION_SCHEMA)
 
 
@@ -84,8 +86,8 @@ def run_media_kpis(spark: SparkSession, events_path: str, dictionary: DataFrame,
     named = lookup.with_app_display(ev, dictionary)
     agg = named.groupBy(kf.day().alias("day"), F.col("app_display").alias("appname")).agg(
         *kf.kpi_aggregates(1))
-    return _aggregate_to_changelog(agg, ChangeLog(sink_path, ["day", "appname"]), checkpoint,
-                                   MEDIA_SCHEMA)
+    return _aggregate_to_changelog(agg, ChangeLog(sink_path, ["day", "appname"], snapshot_every=SNAPSHOT_EVERY),
+                                   checkpoint, MEDIA_SCHEMA)
 
 
 def run_user_tag_counts(spark: SparkSession, events_path: str, dictionary: DataFrame,
@@ -94,8 +96,8 @@ def run_user_tag_counts(spark: SparkSession, events_path: str, dictionary: DataF
     """Basic-profile tag counts per user over a stream of events."""
     ev = stream_files(spark, events_path, AD_EVENT_SCHEMA, "parquet", max_files_per_trigger)
     counts = to.count_tags(to.tag_rows(to.qualifying(ev), to.BASIC, dictionary, stopwords))
-    return _aggregate_to_changelog(counts, ChangeLog(sink_path, ["user_id", "tag"]), checkpoint,
-                                   TAG_COUNT_SCHEMA)
+    return _aggregate_to_changelog(counts, ChangeLog(sink_path, ["user_id", "tag"], snapshot_every=SNAPSHOT_EVERY),
+                                   checkpoint, TAG_COUNT_SCHEMA)
 
 
 def run_profile_cells(spark: SparkSession, puts_path: str, sink_path: str, checkpoint: str,
@@ -108,7 +110,7 @@ def run_profile_cells(spark: SparkSession, puts_path: str, sink_path: str, check
     streaming state is needed.
     """
     puts = stream_files(spark, puts_path, PUT_SCHEMA, "parquet", max_files_per_trigger)
-    sink = ChangeLog(sink_path, store.CELL_KEYS, ["put_time", "put_id"])
+    sink = ChangeLog(sink_path, store.CELL_KEYS, ["put_time", "put_id"], SNAPSHOT_EVERY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sink.write_batch(store.latest_cells(batch), batch_id)
