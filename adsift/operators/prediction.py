@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.times import calendar_day
-from adsift.session import stored
+from adsift.session import stored, work_dir
 
 FEATURES = ["appid", "provincename", "cityname", "adspacetype", "adplatformproviderid", "ispid",
             "networkmannerid", "client"]
@@ -50,7 +50,10 @@ def learn_clicks(ads: DataFrame, slots: int = 1 << 18) -> PipelineModel | None:
     def fit(part: DataFrame, total: float, prior: float) -> PipelineModel:
         regression = LogisticRegression(labelCol="clicked", weightCol="ads", regParam=prior / total,
                                         standardization=False, maxIter=50, tol=1e-4)
-        return PipelineModel([hasher, regression.fit(hasher.transform(part))])
+        # A fitted model holds on to its session, which can't always be sent to tasks; a loaded one doesn't.
+        path = work_dir(ads.sparkSession, "click-model")
+        PipelineModel([hasher, regression.fit(hasher.transform(part))]).save(path)
+        return PipelineModel.load(path)
 
     def loss(model: PipelineModel) -> float:
         scored = click_probabilities(model, rows.where("held_out"), "clicked", "ads")

@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adsift.operators import prediction
 from adsift.plans import clicks
@@ -81,3 +82,11 @@ def test_a_stored_model_scores_without_learning(spark, sf, scratch, capsys):
     day = [r for r in first if r.day == min(losses)]
     mean = sum(-math.log(r.click_probability if r.clicked else 1 - r.click_probability) for r in day) / len(day)
     assert math.isclose(losses[min(losses)].log_loss, mean)
+
+
+def test_works_in_a_session_that_observed_metrics(spark):
+    from pyspark.sql import Observation
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert loss_ratio(spark, made_up_events(300, lambda app, rng: rng.random() < 0.5)) > 0
