@@ -54,13 +54,34 @@ def _numbers(planes: bytes, kind=np.int64) -> np.ndarray:
     return out.view(">u8").ravel().astype(kind)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's place there.  As `np.unique`, but
+    with half the memory."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[new], places
+
+
+def token_hashes(text: str | None) -> np.ndarray:
+    """The hashes of a text's words and its end.  Tasks refer to this function by name, so all
+    tasks of a Python worker share its known words; a cache sent along with them would be a new
+    one for each."""
+    # Lower-casing and splitting bytes touches A-Z and ASCII white space only.
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return np.append(_HASHES.of(words) >> np.uint64(8), _END)
+
+
 def _blocks(documents: DataFrame) -> DataFrame:
     """Documents as runs of word numbers, `BLOCK_TOKENS` or a little more to a row."""
     def pack(rows: list[tuple], number: int) -> pa.RecordBatch:
         docs, train, texts = zip(*rows)
-        words, tokens, times = np.unique(joined(texts), return_inverse=True, return_counts=True)
-        common_first = np.argsort(-times, kind="stable")
-        tokens = np.argsort(common_first)[tokens]
+        words, tokens = _distinct(joined(texts))
+        common_first = np.argsort(-np.bincount(tokens), kind="stable")
+        tokens = np.argsort(common_first).astype(np.int32)[tokens]
         lengths = [len(t) for t in texts]
         seen = sum(n for n, t in zip(lengths, train) if t)
         return pa.record_batch({
@@ -73,10 +94,8 @@ def _blocks(documents: DataFrame) -> DataFrame:
         rows, size, number = [], 0, 0
         for batch in small_batches(batches):
             for doc, train, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "train", "text"))):
-                # Lower-casing and splitting bytes touches A-Z and ASCII white space only.
-                words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-                rows.append((doc, bool(train), np.append(_HASHES.of(words) >> np.uint64(8), _END)))
-                size += len(words) + 1
+                rows.append((doc, bool(train), token_hashes(text)))
+                size += len(rows[-1][2])
                 if size >= BLOCK_TOKENS:
                     yield pack(rows, number)
                     rows, size, number = [], 0, number + 1
@@ -94,23 +113,25 @@ class _Block:
         words = _numbers(row["words"], np.uint64)
         order = np.argsort(words)
         self.words = words[order]
-        self.word_of = np.argsort(order)[_numbers(row["tokens"])].astype(np.int32)
+        self.word_of = np.argsort(order).astype(np.int32)[_numbers(row["tokens"], np.int32)]
         self.lengths = np.asarray(row["n_tokens"], np.int64)
         self.first = np.cumsum(self.lengths) - self.lengths
         self.train = np.repeat(np.asarray(row["train"], bool), self.lengths)
         before = np.roll(self.word_of, 1)
         before[self.first] = 0  # the end, whose hash is the smallest
-        hashes = self.words[before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word_of]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        self.pairs, pair_of = np.unique(hashes >> np.uint64(16), return_inverse=True)
-        self.pair_of = pair_of.astype(np.int32)
+        hashes = self.words[before] * np.uint64(0x9E3779B97F4A7C15)
+        hashes += self.words[self.word_of]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        hashes >>= np.uint64(16)
+        self.pairs, self.pair_of = _distinct(hashes)
 
     def own_counts(self, numbers: np.ndarray) -> np.ndarray:
         """How often each token's number occurs in the token's own document."""
-        documents = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        keys = documents * (int(numbers.max()) + 1) + numbers
-        _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[inverse]
+        keys = np.repeat(np.arange(len(self.lengths)) * (int(numbers.max()) + 1), self.lengths)
+        keys += numbers
+        places = _distinct(keys)[1]
+        return np.bincount(places)[places]
 
 
 def _counts(blocks: DataFrame, groups: int) -> DataFrame:

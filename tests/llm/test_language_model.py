@@ -4,9 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from adsift.llm import language_model, queries
+from adsift.llm.words import WordCache
 
 
 def tokens(text):
@@ -48,6 +50,17 @@ def test_counts_are_exact_whatever_the_blocks(spark, monkeypatch, block_tokens,
     assert_base(ODD, language_model.score_texts(docs.withColumn("n_tokens", docs.doc_id)).collect())
 
 
+def test_tasks_of_a_worker_share_its_known_words(spark):
+    def caches(frames):
+        for _ in frames:
+            pass
+        yield pd.DataFrame({"n": [sum(c.owner == "language model" for c in WordCache._filled)]})
+
+    docs = spark.range(0, 400, 1, 40).selectExpr("id AS doc_id", "concat('some words ', id) AS text", "true AS train")
+    language_model.score_texts(docs).count()
+    assert max(r.n for r in spark.range(0, 40, 1, 40).mapInPandas(caches, "n int").collect()) == 1
+
+
 def test_without_training_rows_both_scores_are_equal(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, False)], "doc_id int, text string, train boolean")
     assert all(r.score == r.base_score and r.n_known == 0 for r in language_model.score_texts(docs).collect())
