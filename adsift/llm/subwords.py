@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from adsift.llm.words import WordCache
 
 CACHE_BYTES = 160_000_000
+BATCH_BYTES = 4_000_000  # splitting text into words takes some twenty times its size
 # Texts in which white space is more than single spaces and line feeds between
 # words are encoded in one go; so are those that use the marks set below.
 _UNUSUAL = ("[\x01\t\v\f\r\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u2581\u3000]"
@@ -161,5 +162,6 @@ def encoded_batches(batches, path: str, end_id: int):
     """`(batch, ids)` for batches with a `text` column: one array of ids per row, closed
     with `end_id`.  A null text counts as empty."""
     end = np.array([end_id], np.uint32)
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, size=BATCH_BYTES):
         yield batch, [np.concatenate([ids, end]) for ids in encoder(path).encode(batch["text"])]
+        pa.default_memory_pool().release_unused()  # Arrow would keep it for itself
