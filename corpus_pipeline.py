@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the stage before it kept, as written to Parquet, and
 returns those that it keeps, with the columns of `documents`.  The last stage returns the
-places of the documents' pieces in training sequences.
+documents' pieces: their token ids and their places in training sequences.
 
 The folder of the tables also holds `labels`, from which the first stage learns.
 """
@@ -62,10 +62,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the documents into pieces and places them in sequences of 2048 tokens.  Null and
+    """Cuts the documents into pieces and places them in sequences of 2048 tokens.  A sequence
+    is the `ids` of its pieces (little-endian unsigned 32-bit integers) by `offset`.  Null and
     empty texts are one end token."""
     pieces = packing.token_pieces(docs, vocabulary_path("byte_bpe_50k.json"), end_id=0, capacity=2048)
-    return packing.pack(pieces.drop("ids"), 2048)
+    return packing.pack(pieces, 2048)
 
 
 STAGES = [

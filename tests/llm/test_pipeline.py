@@ -1,6 +1,8 @@
 """All stages over a few documents made up for the test."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 WORDS = "the house by the river was old and quiet so people liked to walk there in summer with their children".split()
@@ -35,3 +37,15 @@ def test_each_stage_keeps_clean_documents_and_their_columns(spark, scratch):
     assert all(kept["PII surrogates"][i].text == text for i, text in good.items())
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, scratch).collect()
     assert {r.doc_id for r in pieces} == set(kept["PII surrogates"]) and max(r.offset + r.length for r in pieces) <= 2048
+
+
+def test_sequences_hold_the_tokens_of_all_documents(spark, scratch):
+    texts = {1: prose(1), 2: None, 3: "", 4: prose(2, 6000), 5: "a few words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, scratch).collect()
+    assert all(len(r.ids) == 4 * r.length for r in pieces)
+    tokenizer = Tokenizer.from_file(corpus_pipeline.vocabulary_path("byte_bpe_50k.json"))
+    for doc, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        own = sorted((r.piece, r.ids) for r in pieces if r.doc_id == doc)
+        assert b"".join(x for _, x in own) == np.array(ids, "<u4").tobytes()
