@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from adsift.llm.words import WordCache
 
 CACHE_BYTES = 160_000_000
-BATCH_BYTES = 4_000_000  # splitting text into words takes some twenty times its size
+BATCH_BYTES = 4_000_000  # splitting text into words takes many times its size
 # Texts in which white space is more than single spaces and line feeds between
 # words are encoded in one go; so are those that use the marks set below.
 _UNUSUAL = ("[\x01\t\v\f\r\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u2581\u3000]"
