@@ -11,10 +11,15 @@ share a half with another line file variants, which spares nearly all lines the
 work and loses none.
 
 Lines one word below the shortest that may go take part only as earlier partners.
+
+Texts are far larger than the lists of lines to keep.  So these lists come to the texts, as
+tables of bits that every task gets, and hardly any text is moved.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +37,20 @@ def _halves(line: str, words: str) -> list[Column]:
     ).alias("key")) for size in sizes for side in (0, 1)]
 
 
+def _bits(places: DataFrame, name: str) -> DataFrame:
+    """For each `bucket` the bits at all its `place`s, as 512 numbers: they are tested far faster than bytes."""
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(
+        F.substring("bits", i * 8 + 1, F.lit(8))), 16, -10).cast("bigint"))
+    return places.groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")).select("bucket", numbers.alias(name))
+
+
+def _bit(bits: str, place: Column) -> Column:
+    """Whether the bit at `place` is set; of no bits, none is."""
+    # The first of eight bytes is a number's highest.
+    bit = F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).bitwiseXOR(56).cast("int"))
+    return F.coalesce(bit == 1, F.lit(False))
+
+
 def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Adds `likely`: false only where `column`, a hash, is not among the `wanted` ones.
 
@@ -40,13 +59,46 @@ def _likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     it lets more rows through, which the join that follows drops.
     """
     value = F.pmod(column, F.lit(32768 * min(1 + wanted.count() // 2048, 8192)))
-    bits = wanted.groupBy(F.bitmap_bucket_number(value).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
-    place = F.bitmap_bit_position(value)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    bit = F.getbit(byte.cast("bigint"), (place % 8).cast("int")) == 1
+    bits = _bits(wanted.select(F.bitmap_bucket_number(value).alias("bucket"), F.bitmap_bit_position(value).alias("place")), "bits")
     return rows.withColumn("bucket", F.bitmap_bucket_number(value)).join(F.broadcast(bits), "bucket", "left") \
-        .withColumn("likely", F.coalesce(bit, F.lit(False))).drop("bucket", "bits")
+        .withColumn("likely", _bit("bits", F.bitmap_bit_position(value))).drop("bucket", "bits")
+
+
+def _place(bits: str, position: Column) -> Column:
+    """The bit in table `bits` that stands for a line of the document `hash`."""
+    return F.pmod(F.xxhash64(F.lit(bits), "hash", position), F.lit(32768))
+
+
+def _marked(bits: str, position: Column) -> Column:
+    return _bit(bits, _place(bits, position))
+
+
+def _stays(position: Column) -> Column:
+    """Whether a line stays, by its document's marks."""
+    return ~_marked("lost_bits", position) | _marked("kept_bits", position)
+
+
+def _line_marks(lists: DataFrame) -> tuple[DataFrame, Column, DataFrame]:
+    """Packs which lines documents lose (`hash`, `kept`, `lost`) into a small table of bits.
+
+    `lost_bits` marks all lost lines and, by chance, some others; `kept_bits` marks those
+    others.  A lost line that `kept_bits` marks by chance would stay: the documents with such
+    lines are returned too, as they need their list.  Also returns the column that a document
+    finds its marks by.  The table takes up to 64 MB; beyond that more documents need their list.
+    """
+    lost = lists.agg(F.sum(F.size("lost"))).first()[0] or 0
+    bucket = F.pmod("hash", F.lit(min(1 + lost // 2048, 8192)))
+    lists = lists.withColumn("bucket", bucket)
+
+    def marks(rows: DataFrame, lines: Column, name: str) -> DataFrame:
+        return _bits(rows.select("bucket", F.explode(F.transform(lines, lambda i: _place(name, i))).alias("place")), name)
+
+    first = stored(marks(lists, F.col("lost"), "lost_bits"), "lost-lines")
+    others = F.filter("kept", lambda i: _marked("lost_bits", i))
+    both = stored(first.join(marks(lists.join(F.broadcast(first), "bucket"), others, "kept_bits"), "bucket", "left"),
+                  "line-marks")
+    unclear = lists.join(F.broadcast(both), "bucket").where(F.exists("lost", _stays)).select("hash")
+    return both, bucket, stored(unclear, "unclear-documents")
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -64,13 +116,16 @@ def _near_copies(distinct: DataFrame, lines: DataFrame, min_words: int) -> DataF
     """`h1, h2` of the distinct lines of `min_words` words or more that are one word edit away
     from an earlier one."""
     # Shorter lines have only one pair of halves; what only they share needs no look.
-    halves = distinct.select(*_ID, (F.size("halves") > 2).alias("long"), F.explode(F.array_distinct("halves")).alias("key"))
+    halves = distinct.select(*_ID, "at", (F.size("halves") > 2).alias("long"), F.explode(F.array_distinct("halves")).alias("key"))
     shared = stored(halves.groupBy("key").agg(F.count("*").alias("n"), F.max("long").alias("long"))
                     .where("n > 1 and long").select("key"), "shared-halves")
     halves = halves.drop("long")
-    wanted = stored(_likely(halves, "key", shared).where("likely").join(shared, "key").select(*_ID).distinct().join(distinct, _ID)
-                    .select(*_ID, "at"), "similar-lines")
-    texts = _likely(lines, "h1", wanted).where("likely").drop("likely").join(wanted, [*_ID, "at"])
+    # Of equal lines, only the first is read again.
+    first = F.xxhash64("h1", "at").alias("first")
+    wanted = stored(_likely(halves, "key", shared).where("likely").join(shared, "key").select(*_ID, "at", first).distinct(),
+                    "similar-lines")
+    texts = _likely(lines.select("*", first), "first", wanted).where("likely").drop("likely", "first") \
+        .join(wanted.drop("first"), [*_ID, "at"])
     sides = texts.select(*_ID, "at", "line", F.inline(F.array_distinct(F.array(*_halves("line", "words")))))
     lines = stored(_likely(sides, "key", shared).where("likely").select(
         *_ID, "at", "side", "size", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("w")),
@@ -127,23 +182,25 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
                       .select(*_ID, "first.*"), "distinct-lines")
     kept = distinct.join(_near_copies(distinct, lines, least), _ID, "left_anti").groupBy(
         F.col("at.doc_id").alias("id")).agg(F.collect_set("at.pos").alias("kept"))
-    # Only documents that lose lines are moved to meet their list of lines to keep.
-    total = F.coalesce(F.size(split), F.lit(0))
-    changed = stored(own.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", total.alias("n"))
-                     .join(kept, F.col("doc_id") == F.col("id"), "left")
-                     .where(F.coalesce(F.size("kept"), F.lit(0)) < F.col("n"))
-                     .select(F.xxhash64("doc_id").alias("hash"), F.col("doc_id").alias("id"), "kept").distinct(),
-                     "changed-documents")
-    rows = _likely(own.select("doc_id", F.xxhash64("doc_id").alias("hash"), F.struct("*").alias("own"), total.alias("n_lines")),
-                   "hash", changed)
-    joined = rows.where("likely").join(changed.drop("hash"), F.col("doc_id") == F.col("id"), "left")
-    text = F.when(F.col("id").isNull(), F.col("own.text")).otherwise(F.array_join(F.filter(
-        F.split("own.text", "\n(?=[^\n])"), lambda _, i: F.coalesce(F.array_contains("kept", i), F.lit(False))), "\n"))
-    count = F.when(F.col("id").isNull(), F.col("n_lines")).otherwise(F.coalesce(F.size("kept"), F.lit(0)))
-
-    def finished(rows: DataFrame, text: Column, count: Column) -> DataFrame:
-        return rows.select(*(text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
-                           "n_lines", count.alias("n_kept"))
-
-    return finished(rows.where("not likely"), F.col("own.text"), F.col("n_lines")).unionByName(
-        finished(joined, text, count))
+    n_lines = F.coalesce(F.size(split), F.lit(0))
+    kept_lines = F.coalesce("kept", F.array().cast("array<int>"))
+    lists = stored(own.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).groupBy(F.col("doc_id")).agg(
+        F.max(n_lines).alias("n")).join(kept, F.col("doc_id") == F.col("id"), "left").select(
+        F.col("doc_id").alias("id"), F.xxhash64("doc_id").alias("hash"), kept_lines.alias("kept"),
+        F.array_except(F.sequence(F.lit(0), F.col("n") - 1), kept_lines).alias("lost")), "lines-to-keep")
+    marks, bucket, unclear = _line_marks(lists)
+    # Without an id there is no hash, so no marks: all lines stay.
+    rows = _likely(own.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).alias("hash"),
+                              F.struct("*").alias("own")), "hash", unclear)
+    marked = rows.where("not likely").withColumn("bucket", bucket).join(F.broadcast(marks), "bucket", "left")
+    listed = rows.where("likely").join(lists.select("id", "kept"), F.col("doc_id") == F.col("id"), "left")
+
+    def finished(rows: DataFrame, stays: Callable[[Column], Column]) -> DataFrame:
+        lines = F.split("own.text", "\n(?=[^\n])")
+        rows = rows.select("own", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                           F.filter(lines, lambda _, i: stays(i)).alias("lines"))
+        return rows.select(*(F.array_join("lines", "\n").alias(c) if c == "text" else F.col("own")[c].alias(c) for c in own.columns),
+                           "n_lines", F.coalesce(F.size("lines"), F.lit(0)).alias("n_kept"))
+
+    return finished(marked, _stays).unionByName(
+        finished(listed, lambda i: F.coalesce(F.array_contains("kept", i), F.lit(True))))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adsift.llm import queries, repeated_lines
 
@@ -87,7 +88,6 @@ def test_rows_without_id_and_no_rows(spark):
                                         ("a b c", "b c", True), ("a b", "a b c", True), ("a b c", "b c d", False),
                                         ("a b c", "x y c", False), ("a", "b", True)])
 def test_one_edit(spark, a, b, near):
-    from pyspark.sql import functions as F
     row = spark.range(1).select(repeated_lines._one_edit_apart(F.split(F.lit(a), " "), F.split(F.lit(b), " ")).alias("x"))
     assert row.first().x is near
 
@@ -95,3 +95,21 @@ def test_one_edit(spark, a, b, near):
 def test_no_python_in_the_plan(spark, sf):
     plan = queries.documents_without_repeated_lines(spark, sf)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_marks_spare_most_texts_the_move(spark):
+    lists = spark.range(3000).selectExpr("xxhash64(id) as hash", "array(0, 2, 3, 5) as kept", "array(1, 4) as lost")
+    marks, bucket, unclear = repeated_lines._line_marks(lists)
+    stays = lists.withColumn("bucket", bucket).join(marks, "bucket").select("hash", F.filter(
+        F.sequence(F.lit(0), F.lit(5)), repeated_lines._stays).alias("stay"))
+    wrong = {r.hash for r in stays.collect() if r.stay != [0, 2, 3, 5]}
+    assert wrong == {r.hash for r in unclear.collect()}
+    assert len(wrong) < 300
+
+
+def test_more_lost_lines_than_marks_can_tell(spark):
+    lines = [f"line {i}" for i in range(9000)]
+    rows = [(1, "\n".join(line for line in lines for _ in range(5))), (2, "line 5\nnew\nline 7"), (3, "other")]
+    data = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_kept) for r in repeated_lines.drop_repeated_lines(data).collect()}
+    assert got == {1: ("\n".join(lines), 45000, 9000), 2: ("new", 3, 1), 3: ("other", 1, 1)}
