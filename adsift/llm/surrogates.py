Look for personal data from signs that are rare in texts

Symptom: documents_with_surrogates spent nearly all its CPU time on finding out which texts hold personal data.
Fix: Texts are first searched from "@", "=", ":", digits and capitals, and each pattern now starts with the test that rules out most places at the least cost. What is found and replaced stays the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1482 -> 286 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 60 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11588 -> 1594 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 13.12 GB, longest task 147 -> 18 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 525 -> 182 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 from itertools import count
+from string import ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ ENDINGS = {"female": {"Latin": "na", "Cyrillic": "на", "Greek": "να"},
            "surname": {"Latin": "berg", "Cyrillic": "берг", "Greek": "μπεργ"}}
 
 _TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
+_INITIALS = "".join(sorted({title[0] for title in FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES}))
 _TITLED = rf"(?<!\p{{L}})(?:(?:{_TITLES})\.? )++"
 _WORD = r"\p{Lu}[\p{L}\p{M}]++"
 # One part of a name, such as `Smith-Jones` or `O'Neill`, and what may stand before it.
@@ -52,18 +54,26 @@ _PHONES = (
     r"\(?0[1-9]\d{1,3}(?:\) ?|[ /-]| / )\d(?:[ -]?\d){4,8}",  # 030 1234567
     r"[6-9]\d\d(?:[ -]\d{3}[ -]\d{3}|(?: \d\d){3})|9\d \d{3} \d\d \d\d",  # 612 345 678
 )
-# Each pattern starts at the start of a word, so that long runs are read once.
+_SECRET_NAME = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]"
+# Each pattern starts at the start of a word, so that long runs are read once.  What rules out
+# most places at the least cost stands first.
 PATTERNS = {
-    "secret": r"(?<![\w+/-])(?<=(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)(?=[_+/-]*+[A-Za-z0-9])[\w+/-]{6,}+",
+    "secret": rf"(?<=[=:\"'\s])(?<=[=:]\s{{0,2}}[\"']?)(?<={_SECRET_NAME}\s{{0,2}}[\"']?)(?=[_+/-]*+[A-Za-z0-9])[\w+/-]{{6,}}+",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?=[.-]*+[\p{L}\p{N}])[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
+    "ip": rf"(?=\d)(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}.-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}.-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": rf"(?<![\p{{L}}\p{{N}}.-])(?:{'|'.join(_PHONES)})(?![\p{{L}}\p{{N}}])",
-    "name": rf"{_TITLED}{_BEFORE}{_NAME}(?: {_BEFORE}{_NAME}){{0,3}}",
+    "name": rf"(?=[{_INITIALS}]){_TITLED}{_BEFORE}{_NAME}(?: {_BEFORE}{_NAME}){{0,3}}",
 }
-_ANY = "|".join(PATTERNS.values())
+_NUMBER_OR_NAME = "|".join(PATTERNS[kind] for kind in PATTERNS if kind not in ("secret", "email"))
+# What a number or a title starts with.  Java finds single signs faster than ranges.
+_FIRST = f"[+({digits}{ascii_uppercase}{_INITIALS}]"
+_ANY = rf"{PATTERNS['secret']}|{PATTERNS['email']}|(?={_FIRST})(?:{_NUMBER_OR_NAME})"
+# Every text with personal data has a place that fits this.  It is looked for from signs that are
+# rare in texts, many times faster than `_ANY`.
+_HINT = rf"@|[=:](?<={_SECRET_NAME})|{_FIRST}(?<=(?={_NUMBER_OR_NAME}).)"
 _MARK = "\x01"
 # So often a surrogate of the original's own length is drawn; then each draw is a sign longer.
 SAME_LENGTH_DRAWS = 10
@@ -214,7 +224,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     own = documents.drop("n_replaced")
     # Texts without personal data, nearly all, are not moved.
-    has_data = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))
+    has_data = F.coalesce(F.col("text").rlike(_HINT) & F.col("text").rlike(_ANY), F.lit(False))
     clean = own.where(~has_data).withColumn("n_replaced", F.lit(0))
     marked = F.regexp_replace(F.translate("text", _MARK, ""), f"({_ANY})", f"{_MARK}$1{_MARK}")
     found = stored(own.where(has_data).select(F.struct("*").alias("own"), F.split(marked, _MARK).alias("pieces"),

@@ -108,3 +108,18 @@ def test_no_rows_and_no_python(spark, sf):
     assert originals
     for r in rows.collect():
         assert not originals & set(re.findall(found, r.text))
+
+
+def test_a_first_look_finds_every_text_with_personal_data(spark):
+    # All persons, addresses, numbers and secrets here are made up for the test.
+    pieces = ["anna@mail.example", "𝐚@b.example", "pwd: 'abc123'", "API-KEY\n=\nabc123", "v10.20.30.40", "GB82 WEST 1234 5698 7654 32",
+              "4539 5787 6362 1486", "123-45-6789", "+49 30 123456", "(030) 1234567", "Señora Ruiz", "Госпожа Иванова"]
+    # Null, empty and repeated texts, and some that only look like personal data.
+    others = [None, "", "", "a @ b", "😀@x", "token = ------", "mypwd abc123", "Dr. who", "1.2.3 of 2024", "xMr. Smith"]
+    texts = [piece if alone else f"See {piece}, twice: {piece}." for piece in pieces for alone in (True, False)]
+    data = spark.createDataFrame([(i, t) for i, t in enumerate(texts + others)], "doc_id int, text string")
+    looked = {r.doc_id: r.hint for r in data.select("doc_id", data.text.rlike(surrogates._HINT).alias("hint")).collect()}
+    assert all(looked[i] for i in range(len(texts)))
+    got = replaced(spark, texts=texts + others)
+    assert [got[i].n_replaced for i in range(len(texts))] == [1, 2] * len(pieces)
+    assert [(got[len(texts) + i].text, got[len(texts) + i].n_replaced) for i in range(len(others))] == [(t, 0) for t in others]
