Redact and parse each shop event once when finding visits

Symptom: shop_sessions took 2.7 milliseconds of CPU time for each log line.
Evidence: Spark moved the conditions on user id, time and status down to the scan. There, each of them redacted and parsed the line again, in one filter expression of 170,000 characters.
Fix: The fields of a line are read first and passed on by `inline`, which conditions don't move below. The filter above it compares plain columns.
Effect: at 1 GB of input CPU 1458 -> 342 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 123 -> 23 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 7980 -> 1143 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 494 -> 67 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1585 -> 338 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 137 -> 23 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -40,15 +40,17 @@ def shop_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 
     Events need a user id (a string in `u.id`) and a `commit_time` in whole milliseconds.
     """
-    events = redact.redact_lines(_lines(spark, data_dir)).where("status = 'ok'")
-    v = F.try_parse_json("value")
-    user, time, kind = (F.try_variant_get(v, path, "variant") for path in ("$.u.id", "$.commit_time", "$.logType"))
+    events = redact.redact_lines(_lines(spark, data_dir)).select("status", F.try_parse_json("value").alias("v"))
+    user, time, kind = (F.try_variant_get("v", path, "variant") for path in ("$.u.id", "$.commit_time", "$.logType"))
     ms = F.when(F.schema_of_variant(time).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"),
                 F.try_variant_get(time, "$", "double"))
-    parsed = events.select(
-        F.when(is_string(user), F.try_variant_get(user, "$", "string")).alias("user_id"), ms.alias("ms"),
-        F.when(is_string(kind), F.try_variant_get(kind, "$", "string")).alias("kind")).where(
-        (F.col("user_id") != "") & (F.col("ms") == F.rint("ms")) & (F.abs("ms") < 1e15))
+    fields = events.select(
+        "status", F.when(is_string(user), F.try_variant_get(user, "$", "string")).alias("user_id"), ms.alias("ms"),
+        F.when(is_string(kind), F.try_variant_get(kind, "$", "string")).alias("kind"))
+    # Conditions on plain columns would move down to the scan, and each would redact and parse the
+    # line again.  They stay above `inline`, which passes on each line's fields as read once.
+    parsed = fields.select(F.inline(F.array(F.struct("*")))).where(
+        (F.col("status") == redact.OK) & (F.col("user_id") != "") & (F.col("ms") == F.rint("ms")) & (F.abs("ms") < 1e15))
     # Half a millisecond more than the gap, so that a pause of just the gap is no new visit.
     visit = F.session_window(F.timestamp_millis(F.col("ms").cast("bigint")),
                              f"{gap_minutes * 60_000_000 + 500} microseconds")
