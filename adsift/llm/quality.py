Find the shape of a new word from its signs when scoring texts

Symptom: quality_scores spent most of its CPU time in Python, on turning texts into n-grams.
Evidence: A profile of 4,000 texts showed three costs: building the shape of each new word sign by sign, looking every word up in two tables, and `np.unique`, which took about four times as long as sorting such small arrays.
Fix: One lookup gives the hashes of a word and of its shape. A new word's signs are translated at once, and few of them lead to a shape not seen before. Distinct n-grams are found by sorting. The n-grams and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 336 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3919 -> 2842 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 85 -> 65 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 241 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -17,27 +17,61 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsift.llm.words import WordHashes, joined, ngram_hashes
+from adsift.llm.words import WordCache, WordHashes, joined, ngram_hashes
 
 FEATURE_BITS = 20
 LONGEST_WORD = 64
 _REPEATED = np.uint64(1)
 
 
-def _shape(word: str) -> str:
-    """Runs of capitals, other letters and digits as one sign each; the rest as it is."""
-    signs = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
-                    for c in word)
+class _Signs(dict):
+    """For `str.translate`: capitals, other letters and digits as one sign each; the rest as it is."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        sign = self[code] = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        return sign
+
+
+def _shape(signs: str) -> str:
+    """Runs of the same sign as one."""
     return re.sub(r"(.)\1+", r"\1", signs)
 
 
-_WORDS, _SHAPES = WordHashes("quality"), WordHashes("quality", _shape)
+class _WordsAndShapes(WordCache):
+    """Maps words to two 64-bit hashes, of the word and of its shape.
+
+    Texts have many different words but few different shapes, so a new word's shape is mostly known.
+    """
+
+    def __init__(self):
+        super().__init__("quality")
+        self._shapes = WordHashes("quality", _shape)
+
+    def __missing__(self, word: str) -> tuple[int, int]:
+        if self.size > self.limit:
+            self.clear()
+        self.size += len(word) + 200  # with the objects that hold word and hashes
+        pair = self[word] = xxhash.xxh3_64_intdigest(word), self._shapes[word.translate(_SIGNS)]
+        return pair
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """A row of the words' hashes and one of their shapes'."""
+        self.claim()
+        self._shapes.claim()
+        pairs = chain.from_iterable(map(self.__getitem__, words))
+        return np.fromiter(pairs, np.uint64, 2 * len(words)).reshape(-1, 2).T
+
+
+_SIGNS, _WORDS = _Signs(), _WordsAndShapes()
 
 
 def ngram_set(text: str) -> np.ndarray:
@@ -45,11 +79,13 @@ def ngram_set(text: str) -> np.ndarray:
     words = text.split()
     if max(map(len, words), default=0) > LONGEST_WORD:
         words = [word[i:i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
-    hashes, shapes = _WORDS.of(words), _SHAPES.of(words)
+    hashes, shapes = _WORDS.of(words)
     shapes[1:][hashes[1:] == hashes[:-1]] = _REPEATED
     grams = [ngram_hashes(hashes, 1), ngram_hashes(hashes, 2),
              *(ngram_hashes(shapes, n) ^ np.uint64(n << 40) for n in (1, 2, 3))]
-    return np.unique(joined(grams) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    numbers = (joined(grams) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    numbers.sort()  # several times faster than `np.unique` on arrays this small
+    return numbers[np.diff(numbers, prepend=np.int32(-1)) > 0]
 
 
 @dataclass(frozen=True)

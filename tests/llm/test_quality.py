@@ -1,8 +1,11 @@
 import random
+from itertools import groupby
 
 import numpy as np
+import xxhash
 
 from adsift.llm import quality, queries
+from adsift.llm.words import ngram_hashes
 
 
 def made_up(good, rng):
@@ -53,3 +56,24 @@ def test_held_out_documents_are_classified(spark, data_root):
         right = [r.predicted == label for r in rows if r.quality == label]
         assert sum(right) >= 0.97 * len(right)
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_ngrams_follow_the_rules_and_shapes_are_known_by_signs():
+    def by_rules(text):
+        words = [w[i:i + 64] for w in text.split() for i in range(0, len(w), 64)]
+        kind = lambda c: "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        shape = lambda w: "".join(k for k, _ in groupby(map(kind, w)))
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+        shapes = np.array([1 if i and w == words[i - 1] else xxhash.xxh3_64_intdigest(shape(w))
+                           for i, w in enumerate(words)], np.uint64)
+        grams = [ngram_hashes(hashes, 1), ngram_hashes(hashes, 2)] + [
+            ngram_hashes(shapes, n) ^ np.uint64(n << 40) for n in (1, 2, 3)]
+        return sorted({int(g) >> 44 for g in np.concatenate(grams)})
+
+    for text in ["", " \n", "one", "Hello HELLO, hello hello hello 12:30", "Éa ǅ漢字٣ ½ 𝐚𝐀  x\x1fy", "a" * 64 + "B" * 70 + " c"]:
+        grams = quality.ngram_set(text)
+        assert grams.dtype == np.int32 and grams.tolist() == by_rules(text)
+    quality._WORDS.clear()
+    quality._WORDS._shapes.clear()
+    quality.ngram_set("river stone light garden")
+    assert len(quality._WORDS) == 4 and set(quality._WORDS._shapes) == {"aaaaa", "aaaaaa"}
